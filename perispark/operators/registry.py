@@ -8,7 +8,7 @@ identifier is parsed and repeated or replayed responses cost one comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perispark.functions.text import pad_patient_id
@@ -89,18 +89,17 @@ def patient_demographics(registry_with_body: DataFrame) -> DataFrame:
 def match_patients(paired: DataFrame, registry: DataFrame) -> DataFrame:
     """Resolve exams with an image to a registry answer by the raw ``patient_id``.
 
-    The join is an equi-join on the identifier; adaptive execution turns it into
-    a broadcast join when the registry side is measured small, and splits the
-    partition of a very frequent patient when it is skewed.
+    Names and birth dates are not used.  ``registry_id`` is the answer's id
+    zero-padded to at least seven digits, null unless the patient is known.
     """
+    from perispark.plans.intake import match_registry
+
     eligible = paired.filter(F.col("has_image") & F.col("dialect").isin(CZM, HFA))
-    reg = registry.select(F.col("identifier").alias("_id"), F.col("known").alias("_known"),
-                          F.col("registry_id").alias("_rid"))
-    joined = eligible.join(reg, eligible["patient_id"] == reg["_id"], "left")
+    joined = match_registry(eligible, registry)
     known = F.coalesce(F.col("_known"), F.lit(False))
     return (joined.withColumn("known", known)
             .withColumn("registry_id", F.when(known, pad_patient_id(F.col("_rid"))))
-            .drop("_id", "_known", "_rid"))
+            .drop("_known", "_rid", "_status"))
 
 
 def parse_outcome(comms: DataFrame) -> DataFrame:
@@ -110,3 +109,61 @@ def parse_outcome(comms: DataFrame) -> DataFrame:
         "id", "field_report_id", "return_code",
         F.when((F.col("return_code") == 201) & o["wellformed"] & (o["root"] == "OperationOutcome")
                & (o["details"] != F.lit("")), o["details"]).alias("details"))
+
+
+def answer_facts(feeds: DataFrame) -> DataFrame:
+    """Every distinct response parsed: ``identifier, fetched_at, status, known, registry_id, entries``."""
+    distinct = feeds.dropDuplicates(["identifier", "fetched_at"])
+    return distinct.select("identifier", "fetched_at", "status", *feed_facts(F.col("body"), F.col("status"))) \
+        .select("identifier", "fetched_at", "status", "known", "registry_id", "entries", "is_feed")
+
+
+def answer_intervals(feeds: DataFrame) -> DataFrame:
+    """The registry's answer per identifier as time intervals ``[valid_from, valid_to)``.
+
+    Consecutive responses with the same ``(known, registry_id)`` are merged, so
+    an identifier searched many times still has only as many intervals as its
+    answer changed.  A leading interval from the beginning of time with
+    ``known`` false stands for "not searched yet".  ``next_known_at`` is the
+    start of the first known interval at or after the end of this one.
+    """
+    facts = answer_facts(feeds).select("identifier", "fetched_at", "status", "known", "registry_id")
+    by_time = Window.partitionBy("identifier").orderBy("fetched_at")
+    state = F.struct("known", "registry_id", "status")
+    changed = facts.withColumn("_prev", F.lag(state).over(by_time)).filter(
+        F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(state))
+    starts = changed.select("identifier", F.col("fetched_at").alias("valid_from"), "known", "registry_id",
+                            "status")
+    heads = starts.groupBy("identifier").agg(F.min("valid_from").alias("_first")).select(
+        "identifier", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("known"),
+        F.lit(None).cast("string").alias("registry_id"), F.lit(None).cast("int").alias("status"))
+    intervals = starts.unionByName(heads)
+    order = Window.partitionBy("identifier").orderBy(F.col("valid_from").asc_nulls_first())
+    later = order.rowsBetween(1, Window.unboundedFollowing)
+    return (intervals
+            .withColumn("valid_to", F.lead("valid_from").over(order))
+            .withColumn("next_known_at", F.min(F.when(F.col("known"), F.col("valid_from"))).over(later))
+            .withColumn("next_known_id", F.min_by(F.when(F.col("known"), F.col("registry_id")),
+                                                  F.when(F.col("known"), F.col("valid_from"))).over(later)))
+
+
+def answer_at(rows: DataFrame, intervals: DataFrame, key: str, at: str, salt_from: list[str]) -> DataFrame:
+    """As-of lookup: the registry answer for ``key`` valid at time ``at`` of each row.
+
+    The join is salted on the key and bounded by the interval, so each row meets
+    only the few intervals of its own identifier and keeps exactly one.  Adds
+    ``_known``, ``_rid``, ``_status``, ``_next_known_at`` and ``_next_known_id``;
+    rows whose identifier was never searched get ``_known`` null.
+    """
+    iv = intervals.select(F.col("identifier").alias("_id"), F.col("valid_from").alias("_from"),
+                          F.col("valid_to").alias("_to"), F.col("known").alias("_known"),
+                          F.col("registry_id").alias("_rid"), F.col("status").alias("_status"),
+                          F.col("next_known_at").alias("_next_known_at"),
+                          F.col("next_known_id").alias("_next_known_id"))
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), F.lit(16)).cast("int"))
+    salted_iv = iv.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    cond = ((salted_rows[key] == salted_iv["_id"]) & (salted_rows["_salt"] == salted_iv["_salt"])
+            & (salted_iv["_from"].isNull() | (salted_iv["_from"] <= salted_rows[at]))
+            & (salted_iv["_to"].isNull() | (salted_rows[at] < salted_iv["_to"])))
+    return (salted_rows.join(salted_iv, cond, "left")
+            .drop(salted_rows["_salt"]).drop(salted_iv["_salt"]).drop("_id", "_from", "_to"))

@@ -17,34 +17,14 @@ def has_any(errors: Column, *wanted: int) -> Column:
     return F.arrays_overlap(errors, F.array(*[F.lit(c) for c in wanted]))
 
 
-def route_offline(errors: Column) -> Column:
-    """Any error quarantines the export; otherwise it is archived."""
-    return F.when(F.size(errors) > 0, F.lit(ERROR)).otherwise(F.lit(ARCHIVE))
-
-
 def blocking(errors: Column) -> Column:
     """Errors that stop an export before the registry is asked."""
     return has_any(errors, codes.MALFORMED_XML, codes.MISSING_IMAGE, codes.UNKNOWN_DIALECT)
 
 
-def route_online(errors: Column, known: Column) -> Column:
-    """In order: unreadable or no image, error; unknown patient, outgoing; any error, error; else archive."""
-    return (F.when(blocking(errors), F.lit(ERROR))
-            .when(~F.coalesce(known, F.lit(False)), F.lit(OUTGOING))
-            .when(F.size(errors) > 0, F.lit(ERROR))
-            .otherwise(F.lit(ARCHIVE)))
-
-
-def with_unknown_code(errors: Column, route: Column) -> Column:
-    """Parked exams carry code 13 among their errors, kept ascending and distinct."""
-    return F.when(route == F.lit(OUTGOING),
-                  F.array_sort(F.array_distinct(F.array_append(errors, F.lit(codes.PATIENT_UNKNOWN)))))\
-        .otherwise(errors)
-
-
 def filter_by_error(paired: DataFrame, code: int | str) -> DataFrame:
     """Rows whose errors contain ``code``, or any error for ``"any"``."""
-    if isinstance(code, str) and code.lower() == "any":
+    if isinstance(code, str) and code.strip().lower() == "any":
         cond = F.size("errors") > 0
     else:
         cond = F.array_contains("errors", int(code))

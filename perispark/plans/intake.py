@@ -1,26 +1,31 @@
 """The offline and online ingestion plans as DataFrame transformations.
 
-``paired_exams`` is the common trunk: parse, validate and pair with images.
-Each plan then adds its own routing.  Nothing here writes; the sinks live in
-:mod:`perispark.plans.store`.
+``paired_exams`` is the common trunk: parse every export once, validate it and
+pair it with its scan image.  Each plan then adds its own routing.  Nothing here
+writes; the sinks live in :mod:`perispark.plans.store`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perispark.functions import codes
-from perispark.functions.text import patient_placeholder, with_extension
+from perispark.functions.text import pad_patient_id, patient_placeholder, with_extension
 from perispark.operators.extract import extract_exams, probe_exports
-from perispark.operators.images import latest_images
-from perispark.operators.pair import pair_images
-from perispark.operators.registry import match_patients, patient_registry
-from perispark.operators.route import ARCHIVE, blocking, route_offline, route_online, with_unknown_code
+from perispark.operators.joins import salted_lookup
+from perispark.operators.pair import add_code, latest_images, pair_images
+from perispark.operators.route import ARCHIVE, ERROR, OUTGOING, blocking
 
+# Default processing time: after every export, scan and registry answer of the
+# sample month, so that a run sees all of them.
 DEFAULT_AS_OF = "2025-04-01 00:00:00"
 
 
+def as_timestamp(as_of) -> Column:
+    return F.lit(as_of).cast("timestamp")
+
+
 def paired_exams(exports: DataFrame, images: DataFrame,
                  id_pattern: str = codes.DEFAULT_ID_PATTERN) -> DataFrame:
     """Every export version as one validated exam row, paired with its scan image."""
@@ -30,37 +35,49 @@ def paired_exams(exports: DataFrame, images: DataFrame,
 
 def offline_routes(paired: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Offline run: any error quarantines; accepted exams get a payload name and placeholder."""
-    route = route_offline(F.col("errors"))
-    archived = route == F.lit(ARCHIVE)
+    archived = F.size("errors") == 0
     return paired.select(
         "*",
-        F.lit(as_of).cast("timestamp").alias("report_time"),
-        route.alias("route"),
+        as_timestamp(as_of).alias("report_time"),
+        F.when(archived, F.lit(ARCHIVE)).otherwise(F.lit(ERROR)).alias("route"),
         F.when(archived, with_extension(F.col("file_reference"), ".fmes")).alias("payload_name"),
         F.when(archived, patient_placeholder(F.col("patient_id"))).alias("placeholder"),
     )
 
 
+def match_registry(paired: DataFrame, registry: DataFrame) -> DataFrame:
+    """Left-join each exam to the registry answer for its raw ``patient_id``.
+
+    ``registry`` holds one answer per identifier.  The join is salted by the
+    export path, so the demonstration patient, a tenth of all exams, is spread
+    over several tasks.  Adds ``_known``, ``_rid`` and ``_status`` of the answer.
+    """
+    reg = registry.select(F.col("identifier").alias("_id"), F.col("known").alias("_known"),
+                          F.col("registry_id").alias("_rid"), F.col("status").alias("_status"))
+    return salted_lookup(paired, reg, ["patient_id"], ["_id"], ["path", "mtime"], "left").drop("_id")
+
+
 def online_routes(paired: DataFrame, registry: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Online run: match patients, then route; parked exams carry code 13.
 
-    ``registry`` is :func:`patient_registry` at ``as_of``.  Rows stopped by a
-    blocking error are never looked up, so ``known`` is null for them.
+    Rows stopped by a blocking error (malformed, unknown dialect, no image) are
+    never looked up, so their ``known`` is null.  ``lookup_status`` is the HTTP
+    status of the registry answer used, null when there was none.
     """
-    matched = match_patients(paired, registry).select(
-        "path", "mtime", F.col("known").alias("_known"), F.col("registry_id").alias("_rid"))
-    joined = paired.join(matched, ["path", "mtime"], "left")
-    known = F.when(~blocking(F.col("errors")), F.coalesce(F.col("_known"), F.lit(False)))
-    route = route_online(F.col("errors"), known)
-    return (joined.withColumn("known", known)
+    joined = match_registry(paired, registry)
+    looked_up = F.col("has_image")
+    known = F.when(looked_up, F.coalesce(F.col("_known"), F.lit(False)))
+    route = (F.when(blocking(F.col("errors")), F.lit(ERROR))
+             .when(~known, F.lit(OUTGOING))
+             .when(F.size("errors") > 0, F.lit(ERROR))
+             .otherwise(F.lit(ARCHIVE)))
+    return (joined
+            .withColumn("known", known)
+            .withColumn("lookup_status", F.when(looked_up, F.col("_status")))
             .withColumn("route", route)
-            .withColumn("errors", with_unknown_code(F.col("errors"), F.col("route")))
-            .withColumn("registry_id", F.when(F.col("known"), F.col("_rid")))
-            .withColumn("report_time", F.lit(as_of).cast("timestamp"))
-            .drop("_known", "_rid"))
-
-
-def online_exams(exports: DataFrame, images: DataFrame, feeds: DataFrame,
-                 as_of=DEFAULT_AS_OF) -> DataFrame:
-    paired = paired_exams(exports, images)
-    return online_routes(paired, patient_registry(feeds, as_of), as_of)
+            .withColumn("errors", F.when(F.col("route") == F.lit(OUTGOING),
+                                         add_code(F.col("errors"), codes.PATIENT_UNKNOWN))
+                        .otherwise(F.col("errors")))
+            .withColumn("registry_id", F.when(F.col("known"), pad_patient_id(F.col("_rid"))))
+            .withColumn("report_time", as_timestamp(as_of))
+            .drop("_known", "_rid", "_status"))
