@@ -167,3 +167,57 @@ def late_studies(spark: SparkSession, folder: str, min_days: int = 7) -> DataFra
 def approx_arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per folder: approximate median, 90th and 99th percentile of export arrival delay."""
     return analytics.approx_arrival_delay_quantiles(exams(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the tables as views.
+
+SCAN_EXPORTS_SQL = """
+SELECT DISTINCT ON (path, mtime) path, mtime, dir, file_name, CAST(octet_length(content) AS BIGINT) AS size_bytes
+FROM exports WHERE lower(file_name) LIKE '%.xml'
+"""
+
+SCAN_IMAGES_SQL = """
+SELECT DISTINCT ON (path, mtime) path, mtime, dir, file_name, CAST(octet_length(content) AS BIGINT) AS size_bytes,
+  hex(content[1:4]) IN ('49492A00', '4D4D002A') AS is_tiff
+FROM images
+"""
+
+EYE_FROM_FILENAME_SQL = """
+SELECT DISTINCT file_name,
+  CASE WHEN file_name LIKE '%\\_OD\\_%' ESCAPE '\\' THEN 'R'
+       WHEN file_name LIKE '%\\_OU\\_%' ESCAPE '\\' THEN 'B' ELSE 'L' END AS eye
+FROM exports WHERE lower(file_name) LIKE '%.xml'
+"""
+
+DERIVED_FILE_NAMES_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (path, mtime) path, mtime,
+    CASE WHEN strpos(file_name, '.') > 0 THEN regexp_replace(file_name, '\\.[^.]*$', '') ELSE file_name END AS base
+  FROM exports WHERE lower(file_name) LIKE '%.xml')
+SELECT path, mtime, base, base || '.tif' AS tif_name, base || '.gif' AS gif_name,
+  base || '-cropped.gif' AS crop_name, base || '.fmes' AS payload_name
+FROM v
+"""
+
+ENCODE_ATTACHMENTS_SQL = """
+SELECT DISTINCT ON (kind, path, mtime) kind, path, mtime, encoded FROM (
+  SELECT 'image' AS kind, path, mtime, base64(content) AS encoded FROM images
+  UNION ALL
+  SELECT 'export', path, mtime, base64(content) FROM exports WHERE lower(file_name) LIKE '%.xml')
+"""
+
+COMPACT_EXPORTS_SQL = """
+SELECT DISTINCT ON (path, mtime) path, mtime, CAST(timezone('UTC', mtime) AS DATE) AS day, dir, file_name, content
+FROM exports WHERE lower(file_name) LIKE '%.xml'
+"""
+
+FIND_DUPLICATE_EXPORTS_SQL = """
+WITH v AS (SELECT DISTINCT ON (path, mtime) path, mtime, content FROM exports WHERE lower(file_name) LIKE '%.xml'),
+ranked AS (
+  SELECT path, mtime, content, first_value(path) OVER w AS first_path,
+    row_number() OVER w AS rn
+  FROM v WHERE octet_length(content) > 0
+  WINDOW w AS (PARTITION BY content ORDER BY mtime, path))
+SELECT v.path, v.mtime, CASE WHEN r.rn > 1 THEN r.first_path END AS duplicate_of
+FROM v LEFT JOIN ranked r ON r.path = v.path AND r.mtime = v.mtime
+"""

@@ -112,3 +112,18 @@ def audit_reports(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
     """The stored report row and error codes of every export, with the inbox folder's id."""
     rows = report_rows(offline(spark, folder, as_of), Tables(spark, folder).directories)
     return rows.select("path", "mtime", *REPORT_COLUMNS, F.col("errors").alias("error_codes"))
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the tables as views.
+
+RESOLVE_DIRECTORY_SQL = """
+SELECT e.dir, min(d.id) AS directory_id
+FROM (SELECT DISTINCT dir FROM exports WHERE lower(file_name) LIKE '%.xml') e
+LEFT JOIN directories d ON d.dir_path = e.dir
+GROUP BY e.dir
+"""
+
+REGISTER_DIRECTORIES_SQL = """
+SELECT DISTINCT dir AS dir_path FROM exports
+WHERE lower(file_name) LIKE '%.xml' AND dir NOT IN (SELECT dir_path FROM directories)
+"""
