@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from perispark.functions import codes
 from perispark.functions.text import eye_from_filename, has_xml_extension, is_blank, whole_match
 from perispark.functions.xmlprobe import XmlSpec, probe_xml
+from perispark.operators.joins import spread_for_tasks
 
 CZM_ROOT = "CZM-XML"
 HFA_ROOT = "HFA_EXPORT"
@@ -67,7 +68,7 @@ def probe_exports(exports: DataFrame, spec: XmlSpec = EXAM_SPEC) -> DataFrame:
 
     The input needs ``path, dir, file_name, mtime, content``.
     """
-    probed = export_files(exports).select(
+    probed = spread_for_tasks(export_files(exports)).select(
         "path", "mtime", "dir", "file_name", probe_xml(spec, "content").alias("x"))
     return probed.dropDuplicates(["path", "mtime"])
 

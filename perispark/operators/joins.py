@@ -1,4 +1,4 @@
-"""Join helpers that keep hot keys and small lookup tables cheap.
+"""Partitioning and join helpers that keep hot keys, small inputs and lookup tables cheap.
 
 Exports are skewed: one clinic folder holds a third of the files and one
 demonstration patient a tenth of the exams.  A plain sort-merge join sends every
@@ -43,3 +43,21 @@ def salted_lookup(left: DataFrame, right: DataFrame, left_keys: list[str], right
     cond = [salted_left[lk] == salted_right[rk] for lk, rk in zip(left_keys, right_keys)]
     cond.append(salted_left["_salt"] == salted_right["_salt"])
     return salted_left.join(salted_right, cond, how).drop(salted_left["_salt"]).drop(salted_right["_salt"])
+
+
+def spread_for_tasks(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's task slots when its scan gives fewer splits.
+
+    Parsing and image decoding run in Python, one task per partition.  A large
+    input already arrives in many file splits and is left as it is, so its bytes
+    are never shuffled; only an input smaller than one split per slot, where the
+    shuffle is cheap, is redistributed so that every slot gets work.  A
+    streaming DataFrame is returned unchanged; its micro-batches are spread
+    when they are processed as static DataFrames.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -11,6 +11,7 @@ from perispark.functions import codes
 from perispark.functions.text import is_blank, with_extension
 from perispark.functions.tiff import read_tiff
 from perispark.operators.extract import CZM, HFA
+from perispark.operators.joins import spread_for_tasks
 
 
 @F.pandas_udf(T.BooleanType())
@@ -31,7 +32,7 @@ def latest_images(images: DataFrame) -> DataFrame:
     is a partially aggregated ``max`` over a small struct, so repeated listings
     collapse before the shuffle and no pixels cross the network.
     """
-    checked = images.select("dir", "file_name", "mtime", "path",
+    checked = spread_for_tasks(images).select("dir", "file_name", "mtime", "path",
                             tiff_decodable(F.col("content")).alias("decodable"))
     return (checked.groupBy("dir", "file_name")
             .agg(F.max(F.struct("mtime", "path", "decodable")).alias("img"))

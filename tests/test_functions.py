@@ -69,3 +69,15 @@ def test_strip_fhir_prefix_law(spark):
     prefixed = one_column(spark, [message], add_fhir_prefix)[0]
     assert prefixed.startswith("<fhir:MeasurementVisualFieldHumphrey><fhir:patient_id")
     assert one_column(spark, [prefixed], strip_fhir_prefix) == [message]
+
+
+def test_gif_reads_back_with_the_jdk_decoder(spark):
+    """The JDK's own GIF reader returns exactly the encoded grey values."""
+    jvm = spark.sparkContext._jvm
+    pixels = np.random.default_rng(11).integers(0, 256, size=(30, 520), dtype=np.uint8)
+    data = encode_gif(pixels)
+    stream = jvm.java.io.ByteArrayInputStream(bytearray(data))
+    image = jvm.javax.imageio.ImageIO.read(stream)
+    assert (image.getWidth(), image.getHeight()) == (520, 30)
+    for y, x in [(0, 0), (0, 249), (0, 250), (0, 251), (1, 0), (17, 333), (29, 519)]:
+        assert image.getRGB(x, y) & 0xFF == pixels[y, x]
