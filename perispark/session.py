@@ -25,7 +25,11 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", app: str = "perispark", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
+    """A session with the recommended settings, for local runs and tests.
+
+    A cluster names its shared folder in ``spark.checkpoint.dir``; only when
+    the setting is unset, as in a local run, a new local folder is used.
+    """
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false"))
@@ -33,21 +37,17 @@ def build_session(master: str = "local[*]", app: str = "perispark", shuffle_part
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get(CHECKPOINT_CONF, None):
+        spark.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="perispark-local-"))
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
-
-    When the session has none (local runs and tests) a fresh folder under the
-    system temporary directory is made and set, once per session.
-    """
+    """The cluster's shared folder for checkpoints, state and run tables, from ``spark.checkpoint.dir``."""
     found = spark.conf.get(CHECKPOINT_CONF, None)
     if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = tempfile.mkdtemp(prefix="perispark-")
-        spark.conf.set(CHECKPOINT_CONF, found)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
