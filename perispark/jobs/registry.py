@@ -105,3 +105,8 @@ def new_patient_ids(spark: SparkSession, folder: str) -> DataFrame:
     p = paired(spark, folder)
     return (p.filter(F.col("has_image") & F.col("dialect").isin(CZM, HFA))
             .select(F.col("patient_id").alias("identifier")).distinct())
+
+
+def match_rate_by_site(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of looked-up exams whose patient the registry knows, per clinic folder and day."""
+    return analytics.match_rate_by_site(online(spark, folder, as_of))

@@ -161,3 +161,31 @@ def registry_lookup_health(feeds_with_facts: DataFrame) -> DataFrame:
                  F.count(F.when(ok & F.col("is_feed") & (F.col("entries") == 0), 1)).alias("n_empty"),
                  F.count(F.when(ok & F.col("is_feed") & (F.col("entries") >= 2), 1)).alias("n_multi"),
                  F.count(F.when(ok & ~F.col("is_feed"), 1)).alias("n_bad")))
+
+
+def match_rate_by_site(routed_online: DataFrame) -> DataFrame:
+    """Per folder and UTC day: exams that reached the registry, how many were known, and the rate.
+
+    A folder whose devices write badly formed or unregistered identifiers shows
+    a low rate long before its parked files pile up.
+    """
+    looked_up = routed_online.filter(F.col("known").isNotNull())
+    return (looked_up.groupBy("dir", utc_day(F.col("mtime")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_looked_up"), F.count(F.when(F.col("known"), 1)).alias("n_known"))
+            .withColumn("match_rate", F.col("n_known") / F.col("n_looked_up")))
+
+
+def delivery_lag(reports: DataFrame, comms: DataFrame) -> DataFrame:
+    """Per UTC day of the report: reports delivered, and the median and largest wait until the first success.
+
+    The first successful attempt per report is a partially aggregated ``min``;
+    the median is an approximate percentile with a rank error below 0.01%.
+    """
+    first_ok = (comms.filter(F.col("return_code").between(200, 299)).groupBy("field_report_id")
+                .agg(F.min("report_time").alias("_delivered")))
+    waits = reports.select(F.col("id").alias("field_report_id"), "report_time").join(first_ok, "field_report_id")
+    wait_s = whole_seconds_between(F.col("report_time"), F.col("_delivered"))
+    return (waits.withColumn("_wait", wait_s).groupBy(utc_day(F.col("report_time")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_delivered"),
+                 F.percentile_approx("_wait", 0.5, 10_000).cast("long").alias("median_wait_s"),
+                 F.max("_wait").alias("max_wait_s")))
