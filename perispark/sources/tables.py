@@ -42,3 +42,30 @@ class Tables:
         if name in ALL_TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def read_audit(spark: SparkSession, table: str, folder: str | None = None, jdbc_url: str | None = None,
+               properties: dict | None = None, partition_column: str | None = None, lower_bound: int = 0,
+               upper_bound: int = 0, num_partitions: int = 1) -> DataFrame:
+    """One audit table, from a folder of Parquet tables or over JDBC.
+
+    Over JDBC, ``partition_column`` with its bounds splits the read into
+    ``num_partitions`` range queries so a large table is read in parallel;
+    filters on the returned DataFrame are pushed into the database's queries.
+    """
+    if jdbc_url is None:
+        if folder is None:
+            raise ValueError("give a folder or a JDBC URL")
+        return read_table(spark, folder, table)
+    if partition_column:
+        return spark.read.jdbc(jdbc_url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions, properties=properties or {})
+    return spark.read.jdbc(jdbc_url, table, properties=properties or {})
+
+
+def write_audit(df: DataFrame, table: str, jdbc_url: str, properties: dict | None = None,
+                num_partitions: int | None = None) -> None:
+    """Append rows to an audit table over JDBC, with at most ``num_partitions`` connections."""
+    if num_partitions:
+        df = df.coalesce(num_partitions)
+    df.write.mode("append").jdbc(jdbc_url, table, properties=properties or {})
