@@ -224,4 +224,6 @@ def probe_xml(spec: XmlSpec, col: Column | str) -> Column:
     def _probe(docs: pd.Series) -> pd.DataFrame:
         return prober.probe_series(docs)
 
-    return _probe(F.col(col) if isinstance(col, str) else col)
+    # Marked non-deterministic so that the optimizer evaluates it once instead
+    # of copying it into every filter and field that reads its result.
+    return _probe.asNondeterministic()(F.col(col) if isinstance(col, str) else col)

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perispark.functions.text import base_name, patient_placeholder, strip_fhir_prefix as strip_prefix
-from perispark.jobs.common import DEFAULT_AS_OF, Tables, accepted, online, paired
+from perispark.functions import codes
+from perispark.functions.text import (base_name, patient_placeholder, strip_fhir_prefix as strip_prefix,
+                                      with_extension)
+from perispark.jobs.common import DEFAULT_AS_OF, Tables, accepted, online
+from perispark.jobs.registry import new_patient_ids
 from perispark.operators import delivery, images, render
-from perispark.operators.pair import latest_images, pair_sibling_images
+from perispark.operators.pair import latest_paths
+from perispark.operators.registry import latest_responses
 from perispark.operators.route import ARCHIVE, ERROR, OUTGOING
 from perispark.session import work_dir
 
@@ -130,16 +134,25 @@ def file_moves(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, archive_di
 
     Each source moves once, with the route of the latest exam (by mtime) that
     claims it; rejects without a paired image take their sibling scan along.
+    The routed exams flow through one pass: every exam emits its export and
+    its image as two rows, which one aggregation reduces per source.
     """
     routed = online(spark, folder, as_of)
-    siblings = pair_sibling_images(routed, latest_images(Tables(spark, folder).images)).select(
-        "path", "mtime", "sibling_path")
-    with_images = routed.join(siblings, ["path", "mtime"], "left")
-    xml = with_images.select(F.col("path").alias("src"), F.lit("xml").alias("kind"), "mtime", "route")
-    img = with_images.select(F.coalesce("image_path", "sibling_path").alias("src"), F.lit("image").alias("kind"),
-                             "mtime", "route", F.col("path").alias("_by")).filter(F.col("src").isNotNull())
-    latest = (xml.withColumn("_by", F.col("src")).unionByName(img)
-              .groupBy("src", "kind").agg(F.max(F.struct("mtime", "_by", "route")).alias("_last")))
+    siblings = latest_paths(Tables(spark, folder).images).select(
+        F.col("dir").alias("_sdir"), F.col("file_name").alias("_sname"), F.col("image_path").alias("sibling_path"))
+    wants_sibling = ((F.array_contains("errors", codes.MALFORMED_XML) | F.array_contains("errors", codes.MISSING_IMAGE))
+                     & F.col("image_path").isNull())
+    with_sibling = routed.join(
+        siblings, (routed["dir"] == siblings["_sdir"])
+        & (with_extension(routed["file_name"], ".tif") == siblings["_sname"]) & wants_sibling, "left")
+    image = F.coalesce(F.col("image_path"), F.col("sibling_path"))
+    moves = with_sibling.select(
+        "mtime", "path", "route",
+        F.explode(F.array(F.struct(F.col("path").alias("src"), F.lit("xml").alias("kind")),
+                          F.struct(image.alias("src"), F.lit("image").alias("kind")))).alias("m"))
+    latest = (moves.filter(F.col("m.src").isNotNull())
+              .groupBy(F.col("m.src").alias("src"), F.col("m.kind").alias("kind"))
+              .agg(F.max(F.struct("mtime", "path", "route")).alias("_last")))
     route_dir = (F.when(F.col("route") == ARCHIVE, F.lit(archive_dir.rstrip("/")))
                  .when(F.col("route") == ERROR, F.lit(error_dir.rstrip("/")))
                  .otherwise(F.lit(outgoing_dir.rstrip("/"))))
@@ -157,9 +170,8 @@ def deliver_measurements(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     rows = measurements(spark, folder, as_of).withColumn(
         "report_id", F.sha2(F.concat_ws("\u0000", F.col("path"), F.unix_micros("mtime").cast("string")), 256))
     transport = transport or delivery.FolderTransport(work_dir(spark, "outbox"))
-    responses = delivery.deliver(rows.select("report_id", "message"), transport)
-    return rows.select("path", "mtime", "report_id").join(
-        responses.withColumnRenamed("key", "report_id"), "report_id", "left")
+    responses = delivery.deliver(rows, transport, carry=["path", "mtime"])
+    return responses.select("path", "mtime", F.col("key").alias("report_id"), "status", "body", "sent_at")
 
 
 def write_comms_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, transport=None) -> DataFrame:
@@ -175,9 +187,6 @@ def fetch_registry_responses(spark: SparkSession, folder: str, as_of=DEFAULT_AS_
     response table answers: each identifier gets its latest stored response
     at ``as_of``, and an identifier never searched gets status -1.
     """
-    from perispark.jobs.registry import new_patient_ids
-    from perispark.operators.registry import latest_responses
-
     ids = new_patient_ids(spark, folder)
     if transport is not None:
         return delivery.fetch_patients(ids, transport)

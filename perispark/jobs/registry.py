@@ -55,11 +55,10 @@ def online_intake_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
 
 def check_demographics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Code 16 when the registry birth date differs, else 15 when the surname does."""
-    answers = registry(spark, folder, as_of, with_body=True)
-    matched = reg.match_patients(paired(spark, folder), answers).filter(F.col("known"))
-    demo = reg.patient_demographics(answers).select(
+    answers = reg.patient_demographics(registry(spark, folder, as_of, with_body=True)).select(
         F.col("identifier").alias("_ident"), "family_name", "birth_date")
-    joined = salted_lookup(matched, demo, ["patient_id"], ["_ident"], ["path", "mtime"], "left")
+    exams = paired(spark, folder).filter(F.col("has_image") & F.col("dialect").isin(CZM, HFA))
+    joined = salted_lookup(exams, answers, ["patient_id"], ["_ident"], ["path", "mtime"], "inner")
     code = (F.when(F.col("birth_date").isNotNull() & ~F.col("birth_date").eqNullSafe(F.col("dob")),
                    F.lit(codes.DOB_DIFFERS))
             .when(F.col("family_name").isNotNull() & ~F.col("family_name").eqNullSafe(F.col("last_name")),

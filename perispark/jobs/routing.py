@@ -18,7 +18,7 @@ def pair_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_sibling_images(spark: SparkSession, folder: str) -> DataFrame:
     """For malformed exports and those missing their image, the sibling ``.tif`` to quarantine too."""
-    return pair.pair_sibling_images(paired(spark, folder), pair.latest_images(Tables(spark, folder).images))
+    return pair.pair_sibling_images(paired(spark, folder), pair.latest_paths(Tables(spark, folder).images))
 
 
 def filter_by_error(spark: SparkSession, folder: str, code: int | str = "any") -> DataFrame:

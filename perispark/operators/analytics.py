@@ -48,11 +48,16 @@ def site_daily_intake(routed: DataFrame) -> DataFrame:
 
 def reject_reasons_by_site(routed: DataFrame, fault_codes: DataFrame) -> DataFrame:
     """Per folder and code: exams with the code, their share of the folder, and a rank."""
-    per_code = (routed.select("dir", F.explode("errors").alias("code"))
-                .groupBy("dir", "code").agg(F.count(F.lit(1)).alias("n_exams")))
-    per_dir = routed.groupBy("dir").agg(F.count(F.lit(1)).alias("_dir_exams"))
+    # Every exam emits a marker row (code null) and one row per error code, so
+    # one aggregation counts both the folder's exams and each code's exams.
+    marked = routed.select("dir", F.explode(F.array_prepend(F.col("errors").cast("array<int>"),
+                                                            F.lit(None).cast("int"))).alias("code"))
+    counted = marked.groupBy("dir", "code").agg(F.count(F.lit(1)).alias("n_exams"))
+    per_dir = Window.partitionBy("dir")
+    with_total = counted.withColumn("_dir_exams", F.max(F.when(F.col("code").isNull(), F.col("n_exams")))
+                                    .over(per_dir)).filter(F.col("code").isNotNull())
     rank = F.row_number().over(Window.partitionBy("dir").orderBy(F.desc("n_exams"), F.asc("code")))
-    return (describe_codes(per_code, fault_codes).join(per_dir, "dir")
+    return (describe_codes(with_total, fault_codes)
             .select("dir", "code", "description", "n_exams",
                     (F.col("n_exams") / F.col("_dir_exams")).alias("share"), rank.alias("rank")))
 

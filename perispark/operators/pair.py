@@ -33,13 +33,23 @@ def latest_images(images: DataFrame) -> DataFrame:
     collapse before the shuffle and no pixels cross the network.
     """
     checked = spread_for_tasks(images).select("dir", "file_name", "mtime", "path",
-                            tiff_decodable(F.col("content")).alias("decodable"))
+                            tiff_decodable.asNondeterministic()(F.col("content")).alias("decodable"))
     return (checked.groupBy("dir", "file_name")
             .agg(F.max(F.struct("mtime", "path", "decodable")).alias("img"))
             .select("dir", "file_name", F.col("img.mtime").alias("image_mtime"),
                     F.col("img.path").alias("image_path"), F.col("img.decodable").alias("image_ok")))
 
 
+def latest_paths(images: DataFrame) -> DataFrame:
+    """Per ``(dir, file_name)`` the path of the latest listed file, from metadata only.
+
+    Only names and mtimes are read, so the scan skips the file bytes.
+    """
+    return (images.groupBy("dir", "file_name")
+            .agg(F.max(F.struct("mtime", "path")).alias("_l"))
+            .select("dir", "file_name", F.col("_l.path").alias("image_path")))
+
+
 def pair_images(exams: DataFrame, latest: DataFrame) -> DataFrame:
     """Attach the image each exam's ``file_reference`` names in its own folder.
 
@@ -76,7 +86,8 @@ def sibling_candidates(paired: DataFrame) -> DataFrame:
 def pair_sibling_images(paired: DataFrame, latest: DataFrame) -> DataFrame:
     """For rejects without an image, the ``<export base>.tif`` lying in the same folder.
 
-    The sibling name is matched case-sensitively, so a ``.TIF`` scan is not a sibling.
+    ``latest`` comes from :func:`latest_paths`.  The sibling name is matched
+    case-sensitively, so a ``.TIF`` scan is not a sibling.
     """
     rejects = sibling_candidates(paired).select(
         "path", "mtime", "dir", with_extension(F.col("file_name"), ".tif").alias("sibling_name"))

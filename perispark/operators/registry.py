@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from perispark.functions.text import pad_patient_id
 from perispark.functions.xmlprobe import XmlSpec, probe_xml
 from perispark.operators.extract import CZM, HFA
+from perispark.plans.intake import match_registry
 
 FEED_ROOT = "feed"
 _ENTRY = "/feed/entry[1]"
@@ -92,8 +93,6 @@ def match_patients(paired: DataFrame, registry: DataFrame) -> DataFrame:
     Names and birth dates are not used.  ``registry_id`` is the answer's id
     zero-padded to at least seven digits, null unless the patient is known.
     """
-    from perispark.plans.intake import match_registry
-
     eligible = paired.filter(F.col("has_image") & F.col("dialect").isin(CZM, HFA))
     joined = match_registry(eligible, registry)
     known = F.coalesce(F.col("_known"), F.lit(False))
@@ -132,12 +131,12 @@ def answer_intervals(feeds: DataFrame) -> DataFrame:
     state = F.struct("known", "registry_id", "status")
     changed = facts.withColumn("_prev", F.lag(state).over(by_time)).filter(
         F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(state))
-    starts = changed.select("identifier", F.col("fetched_at").alias("valid_from"), "known", "registry_id",
-                            "status")
-    heads = starts.groupBy("identifier").agg(F.min("valid_from").alias("_first")).select(
-        "identifier", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("known"),
-        F.lit(None).cast("string").alias("registry_id"), F.lit(None).cast("int").alias("status"))
-    intervals = starts.unionByName(heads)
+    head = F.struct(F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("known"),
+                    F.lit(None).cast("string").alias("registry_id"), F.lit(None).cast("int").alias("status"))
+    here = F.struct(F.col("fetched_at").alias("valid_from"), "known", "registry_id", "status")
+    # The first change of each identifier also emits the "not searched yet" interval.
+    rows = F.when(F.col("_prev").isNull(), F.array(head, here)).otherwise(F.array(here))
+    intervals = changed.select("identifier", F.explode(rows).alias("_i")).select("identifier", "_i.*")
     order = Window.partitionBy("identifier").orderBy(F.col("valid_from").asc_nulls_first())
     later = order.rowsBetween(1, Window.unboundedFollowing)
     return (intervals

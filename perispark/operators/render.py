@@ -78,21 +78,23 @@ def renditions(content: Column, geometry=DEFAULT_CROP, box=DEFAULT_BOX) -> Colum
             frame[n] = pd.array(frame[n], dtype="Int32")
         return frame
 
-    return _render(content)
-
-
-def rendered_images(claimed: DataFrame, images: DataFrame, geometry=DEFAULT_CROP, box=DEFAULT_BOX) -> DataFrame:
-    """Renditions of the scans named by ``claimed`` (``image_path, image_mtime``), each once."""
-    keys = claimed.select(F.col("image_path").alias("path"), F.col("image_mtime").alias("mtime")).distinct()
-    chosen = images.join(keys, ["path", "mtime"], "left_semi").dropDuplicates(["path", "mtime"])
-    return chosen.select(F.col("path").alias("image_path"), F.col("mtime").alias("image_mtime"),
-                         renditions(F.col("content"), geometry, box).alias("r")).select(
-        "image_path", "image_mtime", "r.*")
+    return _render.asNondeterministic()(content)
 
 
 def with_renditions(exams: DataFrame, images: DataFrame, geometry=DEFAULT_CROP, box=DEFAULT_BOX) -> DataFrame:
-    """``exams`` with the renditions of their paired image attached."""
-    return exams.join(rendered_images(exams, images, geometry, box), ["image_path", "image_mtime"], "left")
+    """``exams`` with the renditions of their paired image (``image_path, image_mtime``) attached.
+
+    The scan bytes meet the exams in one join, are rendered next to the join
+    and dropped, so the exams flow through once; a listing copy of a scan is
+    dropped on the join key before rendering.  Exams without a paired scan get
+    null renditions.
+    """
+    scans = images.select(F.col("path").alias("image_path"), F.col("mtime").alias("image_mtime"), "content")
+    scans = scans.dropDuplicates(["image_path", "image_mtime"])
+    joined = exams.join(scans, ["image_path", "image_mtime"], "left")
+    rendered = joined.withColumn("_r", renditions(F.col("content"), geometry, box)).drop("content")
+    return rendered.select(*[c for c in rendered.columns if c != "_r"],
+                           *[F.col("_r")[f.name].alias(f.name) for f in RENDITIONS.fields if f.name != "decodable"])
 
 
 def element(name: str, value: Column, attrs: str = "") -> Column:

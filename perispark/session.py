@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings the jobs rely on: UTC session time, adaptive execution with skew
-# handling, and Arrow batches small enough for file-sized rows.
+# handling, and Arrow batches bounded in rows and in bytes, since one row can
+# carry a whole export or scan file.
 RECOMMENDED_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

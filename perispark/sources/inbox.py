@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,6 @@ def _skipped(spark: SparkSession, folder: str, name_glob: str) -> list[tuple[str
 
 
 def _read_files(batches):
-    import pandas as pd
-    from pyarrow import fs
-
     for batch in batches:
         contents = []
         for uri in batch["uri"]:

@@ -65,7 +65,7 @@ def registry_merge(store: str):
 
 def registry_table(spark: SparkSession, store: str) -> DataFrame:
     """The merged registry: one parsed answer per identifier, the latest response winning."""
-    raw = spark.read.parquet(f"{store.rstrip('/')}/responses").drop("batch_id")
+    raw = spark.read.parquet(f"{store.rstrip('/')}/responses").drop("batch_id", "seq")
     newest = (raw.groupBy("identifier").agg(F.max(F.struct("fetched_at", "status", "body")).alias("r"))
               .select("identifier", "r.fetched_at", "r.status", "r.body"))
     return answer_facts(newest).select("identifier", "fetched_at", "status", "known", "registry_id", "entries")

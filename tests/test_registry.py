@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from perispark.operators.extract import extract_exams, probe_exports
 from perispark.operators.pair import latest_images, pair_images
