@@ -62,9 +62,15 @@ def encode_base64(data: Column) -> Column:
 
 
 def xml_escape(value: Column) -> Column:
-    """Escape the five XML special characters so that a parser returns the value exactly."""
+    """Escape a value for an XML attribute so that a parser returns it exactly.
+
+    Besides the five special characters, tab, line feed and carriage return
+    become character references, since a parser turns them into spaces in an
+    attribute otherwise.
+    """
     out = F.replace(value, F.lit("&"), F.lit("&amp;"))
-    for ch, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
+    for ch, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;"),
+                    ("\t", "&#9;"), ("\n", "&#10;"), ("\r", "&#13;")):
         out = F.replace(out, F.lit(ch), F.lit(ent))
     return out
 
