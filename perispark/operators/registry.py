@@ -41,15 +41,19 @@ def _trim_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def feed_facts(body: Column, status: Column) -> list[Column]:
-    """Columns ``known, registry_id, entries`` and demographics of one response."""
-    f = probe_xml(FEED_SPEC, body)
+def with_feed_facts(responses: DataFrame) -> DataFrame:
+    """Adds the probe struct ``f`` of ``body`` and ``is_feed, entries, known, registry_id``.
+
+    The body is parsed once into ``f``; the other columns read that column.
+    """
+    parsed = responses.withColumn("f", probe_xml(FEED_SPEC, F.col("body")))
+    f = F.col("f")
     is_feed = f["wellformed"] & (f["root"] == FEED_ROOT)
-    entries = F.when(is_feed, f["entries"])
-    known = F.coalesce((status == 200) & is_feed & (f["entries"] >= 1), F.lit(False))
-    registry_id = F.when(known, _trim_space(F.substring_index(f["entry_id"], "/", -1)))
-    return [f.alias("f"), is_feed.alias("is_feed"), entries.alias("entries"),
-            known.alias("known"), registry_id.alias("registry_id")]
+    known = F.coalesce((F.col("status") == 200) & is_feed & (f["entries"] >= 1), F.lit(False))
+    return (parsed.withColumn("is_feed", is_feed)
+            .withColumn("entries", F.when(F.col("is_feed"), f["entries"]))
+            .withColumn("known", known)
+            .withColumn("registry_id", F.when(F.col("known"), _trim_space(F.substring_index(f["entry_id"], "/", -1)))))
 
 
 def latest_responses(feeds: DataFrame, as_of=None) -> DataFrame:
@@ -64,8 +68,7 @@ def latest_responses(feeds: DataFrame, as_of=None) -> DataFrame:
 def patient_registry(feeds: DataFrame, as_of=None, with_body: bool = False) -> DataFrame:
     """One answer per identifier: ``identifier, fetched_at, status, known, registry_id, entries``."""
     latest = latest_responses(feeds, as_of)
-    parsed = latest.select("identifier", "fetched_at", "status", "body",
-                           *feed_facts(F.col("body"), F.col("status")))
+    parsed = with_feed_facts(latest.select("identifier", "fetched_at", "status", "body"))
     cols = ["identifier", "fetched_at", "status", "known", "registry_id", "entries"]
     if with_body:
         cols += ["f"]
@@ -103,8 +106,10 @@ def match_patients(paired: DataFrame, registry: DataFrame) -> DataFrame:
 
 def parse_outcome(comms: DataFrame) -> DataFrame:
     """The first issue's details of an OperationOutcome answer to a created message."""
-    o = probe_xml(OUTCOME_SPEC, F.col("result"))
-    return comms.select(
+    parsed = comms.select("id", "field_report_id", "return_code",
+                          probe_xml(OUTCOME_SPEC, F.col("result")).alias("o"))
+    o = F.col("o")
+    return parsed.select(
         "id", "field_report_id", "return_code",
         F.when((F.col("return_code") == 201) & o["wellformed"] & (o["root"] == "OperationOutcome")
                & (o["details"] != F.lit("")), o["details"]).alias("details"))
@@ -113,7 +118,7 @@ def parse_outcome(comms: DataFrame) -> DataFrame:
 def answer_facts(feeds: DataFrame) -> DataFrame:
     """Every distinct response parsed: ``identifier, fetched_at, status, known, registry_id, entries``."""
     distinct = feeds.dropDuplicates(["identifier", "fetched_at"])
-    return distinct.select("identifier", "fetched_at", "status", *feed_facts(F.col("body"), F.col("status"))) \
+    return with_feed_facts(distinct.select("identifier", "fetched_at", "status", "body")) \
         .select("identifier", "fetched_at", "status", "known", "registry_id", "entries", "is_feed")
 
 
