@@ -57,8 +57,12 @@ def extension(file_name: Column) -> Column:
 
 
 def encode_base64(data: Column) -> Column:
-    """Standard base64 with padding on one line."""
-    return F.regexp_replace(F.base64(data), r"[\r\n]", "")
+    """Standard base64 with padding on one line.
+
+    Spark may break its base64 output into lines of 76 characters joined by
+    CRLF; the breaks are removed with a plain string replace.
+    """
+    return F.replace(F.base64(data), F.lit("\r\n"), F.lit(""))
 
 
 def xml_escape(value: Column) -> Column:

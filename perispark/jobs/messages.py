@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perispark.functions import codes
-from perispark.functions.text import (base_name, patient_placeholder, strip_fhir_prefix as strip_prefix,
-                                      with_extension)
+from perispark.functions.text import (base_name, encode_base64, patient_placeholder,
+                                      strip_fhir_prefix as strip_prefix, with_extension)
 from perispark.jobs.common import DEFAULT_AS_OF, Tables, accepted, online
 from perispark.jobs.registry import new_patient_ids
 from perispark.operators import delivery, images, render
@@ -110,7 +110,7 @@ def render_diagnostic_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_
 
     def attachment(name_suffix: str, gif: str):
         return F.struct(F.lit("image/gif").alias("content_type"), F.concat(base, F.lit(name_suffix)).alias("title"),
-                        F.regexp_replace(F.base64(F.col(gif)), r"[\r\n]", "").alias("data"))
+                        encode_base64(F.col(gif)).alias("data"))
 
     attachments = F.filter(F.array(F.when(F.col("full_gif").isNotNull(), attachment(".gif", "full_gif")),
                                    F.when(F.col("thumb_gif").isNotNull(), attachment("-cropped.gif", "thumb_gif"))),

@@ -97,9 +97,14 @@ def with_renditions(exams: DataFrame, images: DataFrame, geometry=DEFAULT_CROP,
                            *[F.col("_r")[f.name].alias(f.name) for f in RENDITIONS.fields if f.name != "decodable"])
 
 
-def element(name: str, value: Column, attrs: str = "") -> Column:
-    """``<name attrs value="..."/>`` with the value XML-escaped; an empty value for null."""
-    return F.concat(F.lit(f"<{name}{attrs} value=\""), F.coalesce(xml_escape(value), F.lit("")), F.lit("\"/>"))
+def element(name: str, value: Column, attrs: str = "", escape: bool = True) -> Column:
+    """``<name attrs value="..."/>`` with the value XML-escaped; an empty value for null.
+
+    Base64 text uses only letters, digits, ``+``, ``/`` and ``=``, so it is
+    written without escaping.
+    """
+    text = xml_escape(value) if escape else value
+    return F.concat(F.lit(f"<{name}{attrs} value=\""), F.coalesce(text, F.lit("")), F.lit("\"/>"))
 
 
 def study_datetime(study_date: Column, study_time: Column) -> Column:
@@ -118,11 +123,11 @@ def measurement_message(patient_ref: Column, full_gif: Column, thumb_gif: Column
         element("file_reference", F.col("file_reference")),
         element("pattern", F.col("test_name")),
         element("strategy", F.col("test_type")),
-        element("image_scan_data", encode_base64(full_gif), ' contentType="text/html"'),
-        element("image_scan_crop_data", encode_base64(thumb_gif)),
+        element("image_scan_data", encode_base64(full_gif), ' contentType="text/html"', escape=False),
+        element("image_scan_crop_data", encode_base64(thumb_gif), escape=False),
     ]
     if source is not None:
-        parts.append(element("xml_file_data", encode_base64(source)))
+        parts.append(element("xml_file_data", encode_base64(source), escape=False))
     parts.append(F.lit(f"</{MEASUREMENT_ROOT}>"))
     return F.concat(*parts)
 
