@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -92,3 +94,23 @@ def utc_day(ts: Column) -> Column:
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded toward negative infinity."""
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000)).cast("long")
+
+
+def utc_timestamp(value) -> Column:
+    """A timestamp column for ``value``; a string or naive datetime is read as UTC.
+
+    Parsing a literal with ``cast`` would use the session time zone, so the
+    instant is computed here and passed as microseconds since the epoch.  A
+    Column is returned unchanged.
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.strip().replace("Z", "+00:00"))
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros).cast("long"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perispark.functions.text import pad_patient_id
+from perispark.functions.text import pad_patient_id, utc_timestamp
 from perispark.functions.xmlprobe import XmlSpec, probe_xml
 from perispark.operators.extract import CZM, HFA
 from perispark.plans.intake import match_registry
@@ -59,7 +59,7 @@ def with_feed_facts(responses: DataFrame) -> DataFrame:
 def latest_responses(feeds: DataFrame, as_of=None) -> DataFrame:
     """Per identifier, the last response fetched at or before ``as_of``."""
     if as_of is not None:
-        feeds = feeds.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+        feeds = feeds.filter(F.col("fetched_at") <= utc_timestamp(as_of))
     return (feeds.groupBy("identifier")
             .agg(F.max(F.struct("fetched_at", "status", "body")).alias("r"))
             .select("identifier", "r.fetched_at", "r.status", "r.body"))

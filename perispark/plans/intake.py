@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perispark.functions import codes
-from perispark.functions.text import pad_patient_id, patient_placeholder, with_extension
+from perispark.functions.text import pad_patient_id, patient_placeholder, utc_timestamp, with_extension
 from perispark.operators.extract import extract_exams, probe_exports
 from perispark.operators.joins import salted_lookup
 from perispark.operators.pair import add_code, latest_images, pair_images
@@ -23,7 +23,8 @@ DEFAULT_AS_OF = "2025-04-01 00:00:00"
 
 
 def as_timestamp(as_of) -> Column:
-    return F.lit(as_of).cast("timestamp")
+    """The processing time as a timestamp; strings and naive datetimes are UTC."""
+    return utc_timestamp(as_of)
 
 
 def paired_exams(exports: DataFrame, images: DataFrame,

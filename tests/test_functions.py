@@ -81,3 +81,18 @@ def test_gif_reads_back_with_the_jdk_decoder(spark):
     assert (image.getWidth(), image.getHeight()) == (520, 30)
     for y, x in [(0, 0), (0, 249), (0, 250), (0, 251), (1, 0), (17, 333), (29, 519)]:
         assert image.getRGB(x, y) & 0xFF == pixels[y, x]
+
+
+def test_as_of_is_utc_whatever_the_session_time_zone(spark, medium):
+    from perispark.jobs import retry
+    from perispark.functions.text import utc_timestamp
+
+    before = sorted(tuple(r) for r in retry.retry_due(spark, medium, "2025-02-20 00:00:00").collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = sorted(tuple(r) for r in retry.retry_due(spark, medium, "2025-02-20 00:00:00").collect())
+        micros = spark.range(1).select(F.unix_micros(utc_timestamp("2025-02-20 00:00:00"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after and micros == 1740009600 * 1_000_000
