@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perispark.jobs.common import DEFAULT_AS_OF, Tables, accepted, offline, paired
 from perispark.jobs.intake import scan_exports
 from perispark.operators import analytics, audit, pair, route
-from perispark.operators.joins import bounded_broadcast
+from perispark.operators.audit import REPORT_COLUMNS, report_rows
 
 
 def pair_images(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,23 +91,6 @@ def register_directories(spark: SparkSession, folder: str) -> DataFrame:
     return audit.register_directories(export_dirs(spark, folder), Tables(spark, folder).directories)
 
 
-REPORT_COLUMNS = ["report_time", "parsed", "file_name", "file_reference", "study_date", "study_time",
-                  "test_type", "test_name", "patient_id", "first_name", "last_name", "dob", "gender", "eye",
-                  "directory_id"]
-
-
-def report_rows(routed: DataFrame, directories: DataFrame) -> DataFrame:
-    """The audit store's report row of each routed exam, with a stable content-derived id.
-
-    ``report_id`` is a SHA-256 of the path and mtime, so it is unique per file
-    version and identical when the same listing is processed again.
-    """
-    dirs = directories.groupBy(F.col("dir_path").alias("_dir")).agg(F.min("id").alias("directory_id"))
-    joined = routed.join(bounded_broadcast(dirs), routed["dir"] == F.col("_dir"), "left").drop("_dir")
-    report_id = F.sha2(F.concat_ws("\u0000", F.col("path"), F.unix_micros("mtime").cast("string")), 256)
-    return joined.select("*", report_id.alias("report_id"), F.lit(None).cast("string").alias("gender"))
-
-
 def audit_reports(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The stored report row and error codes of every export, with the inbox folder's id."""
     rows = report_rows(offline(spark, folder, as_of), Tables(spark, folder).directories)

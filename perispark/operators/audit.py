@@ -140,3 +140,29 @@ def register_directories(dirs: DataFrame, directories: DataFrame) -> DataFrame:
     """Folders not yet registered, compared exactly (a trailing slash is a different folder)."""
     known = directories.select(F.col("dir_path"))
     return dirs.select(F.col("dir").alias("dir_path")).distinct().join(known, "dir_path", "left_anti")
+
+
+REPORT_COLUMNS = ["report_time", "parsed", "file_name", "file_reference", "study_date", "study_time",
+                  "test_type", "test_name", "patient_id", "first_name", "last_name", "dob", "gender", "eye",
+                  "directory_id"]
+
+
+def report_rows(routed: DataFrame, directories: DataFrame) -> DataFrame:
+    """The audit store's report row of each routed exam, with a stable content-derived id.
+
+    ``report_id`` is a SHA-256 of the path and mtime, so it is unique per file
+    version and identical when the same listing is processed again.
+    """
+    dirs = directories.groupBy(F.col("dir_path").alias("_dir")).agg(F.min("id").alias("directory_id"))
+    joined = routed.join(bounded_broadcast(dirs), routed["dir"] == F.col("_dir"), "left").drop("_dir")
+    report_id = F.sha2(F.concat_ws("\u0000", F.col("path"), F.unix_micros("mtime").cast("string")), 256)
+    return joined.select("*", report_id.alias("report_id"), F.lit(None).cast("string").alias("gender"))
+
+
+# The stored report row: an id, the audit columns, and the file version it came from.
+REPORT_FIELDS = ["report_id", *REPORT_COLUMNS, "path", "mtime"]
+
+
+def error_rows(reports: DataFrame) -> DataFrame:
+    """One stored error row per report and code."""
+    return reports.select("report_id", F.explode("errors").alias("field_error_id")).distinct()
