@@ -11,7 +11,7 @@ from perispark.functions.text import (base_name, encode_base64, eye_from_filenam
                                       utc_day, whole_match)
 from perispark.jobs.common import Tables, exams, listed_exports, probed
 from perispark.operators import analytics, extract
-from perispark.operators.joins import salted_lookup
+from perispark.operators.audit import duplicate_of
 
 EXAM_COLUMNS = ["path", "mtime", "dir", "file_name", "parsed", "dialect", *extract.EXAM_FIELDS, "errors"]
 
@@ -140,23 +140,8 @@ def compact_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_duplicate_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """For each export version, the path of the first earlier export with the same bytes.
-
-    Content is reduced to a SHA-256 digest in the map stage, so file bytes never
-    shuffle.  The first version per digest is a partially aggregated ``min``;
-    joining it back is salted by path because one digest may be shared by a
-    large share of the files.
-    """
-    versions = file_versions(listed_exports(spark, folder).select(
-        "path", "mtime", F.when(F.length("content") > 0, F.sha2(F.col("content"), 256)).alias("digest")))
-    first = (versions.filter(F.col("digest").isNotNull()).groupBy("digest")
-             .agg(F.min(F.struct("mtime", "path")).alias("_first"))
-             .select(F.col("digest").alias("_digest"), F.col("_first.mtime").alias("_fm"),
-                     F.col("_first.path").alias("_fp")))
-    joined = salted_lookup(versions, first, ["digest"], ["_digest"], ["path", "mtime"], "left")
-    is_first = (F.col("_fm") == F.col("mtime")) & (F.col("_fp") == F.col("path"))
-    return joined.select("path", "mtime", F.when(F.col("_fp").isNotNull() & ~is_first, F.col("_fp"))
-                         .alias("duplicate_of"))
+    """For each export version, the path of the first earlier export with the same bytes."""
+    return duplicate_of(listed_exports(spark, folder))
 
 
 def late_studies(spark: SparkSession, folder: str, min_days: int = 7) -> DataFrame:

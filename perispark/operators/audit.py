@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from perispark.functions import codes
 from perispark.functions.text import utc_day
-from perispark.operators.joins import bounded_broadcast
+from perispark.operators.joins import bounded_broadcast, salted_lookup
 
 ERROR_KIND = "error"
 RESOURCE_KIND = "resource"
@@ -166,3 +166,25 @@ REPORT_FIELDS = ["report_id", *REPORT_COLUMNS, "path", "mtime"]
 def error_rows(reports: DataFrame) -> DataFrame:
     """One stored error row per report and code."""
     return reports.select("report_id", F.explode("errors").alias("field_error_id")).distinct()
+
+
+def duplicate_of(exports: DataFrame) -> DataFrame:
+    """For each export version, the path of the first earlier version with identical bytes.
+
+    Versions are ordered by mtime, then path; empty files are never duplicates.
+    Content is reduced to a SHA-256 digest in the map stage, so file bytes never
+    shuffle.  The first version per digest is a partially aggregated ``min``;
+    joining it back is salted by path because one digest may be shared by a
+    large share of the files.
+    """
+    versions = exports.select(
+        "path", "mtime", F.when(F.length("content") > 0, F.sha2(F.col("content"), 256)).alias("digest")
+    ).dropDuplicates(["path", "mtime"])
+    first = (versions.filter(F.col("digest").isNotNull()).groupBy("digest")
+             .agg(F.min(F.struct("mtime", "path")).alias("_first"))
+             .select(F.col("digest").alias("_digest"), F.col("_first.mtime").alias("_fm"),
+                     F.col("_first.path").alias("_fp")))
+    joined = salted_lookup(versions, first, ["digest"], ["_digest"], ["path", "mtime"], "left")
+    is_first = (F.col("_fm") == F.col("mtime")) & (F.col("_fp") == F.col("path"))
+    return joined.select("path", "mtime", F.when(F.col("_fp").isNotNull() & ~is_first, F.col("_fp"))
+                         .alias("duplicate_of"))
