@@ -12,8 +12,8 @@ from perispark.operators import analytics
 from perispark.operators import registry as reg
 from perispark.operators.extract import CZM, HFA
 from perispark.operators.joins import salted_lookup
-from perispark.operators.pair import add_code
-from perispark.operators.route import ARCHIVE, ERROR, OUTGOING, blocking
+from perispark.operators.route import OUTGOING
+from perispark.plans.intake import routes_at_arrival
 
 
 def patient_registry(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -78,18 +78,7 @@ def routed_at_arrival(spark: SparkSession, folder: str) -> DataFrame:
     ahead of the export.  Keeps the as-of lookup's ``_next_known_at`` and
     ``_next_known_id`` for the release time of parked exams.
     """
-    t = Tables(spark, folder)
-    intervals = reg.answer_intervals(t.patient_feeds)
-    looked = reg.answer_at(paired(spark, folder), intervals, "patient_id", "mtime", ["path", "mtime"])
-    known = F.when(F.col("has_image"), F.coalesce(F.col("_known"), F.lit(False)))
-    route = (F.when(blocking(F.col("errors")), F.lit(ERROR))
-             .when(~known, F.lit(OUTGOING))
-             .when(F.size("errors") > 0, F.lit(ERROR))
-             .otherwise(F.lit(ARCHIVE)))
-    return (looked.withColumn("known", known).withColumn("route", route)
-            .withColumn("errors", F.when(F.col("route") == OUTGOING, add_code(F.col("errors"), codes.PATIENT_UNKNOWN))
-                        .otherwise(F.col("errors")))
-            .withColumn("registry_id", F.when(F.col("known"), pad_patient_id(F.col("_rid")))))
+    return routes_at_arrival(paired(spark, folder), Tables(spark, folder).patient_feeds)
 
 
 def late_patient_release(spark: SparkSession, folder: str) -> DataFrame:

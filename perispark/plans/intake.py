@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from perispark.functions import codes
 from perispark.functions.text import pad_patient_id, patient_placeholder, utc_timestamp, with_extension
 from perispark.operators.extract import extract_exams, probe_exports
-from perispark.operators.joins import salted_lookup
 from perispark.operators.pair import add_code, latest_images, pair_images
+from perispark.operators.registry import answer_at, answer_intervals, match_registry
 from perispark.operators.route import ARCHIVE, ERROR, OUTGOING, blocking
 
 # Default processing time: after every export, scan and registry answer of the
@@ -46,18 +46,6 @@ def offline_routes(paired: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def match_registry(paired: DataFrame, registry: DataFrame) -> DataFrame:
-    """Left-join each exam to the registry answer for its raw ``patient_id``.
-
-    ``registry`` holds one answer per identifier.  The join is salted by the
-    export path, so the demonstration patient, a tenth of all exams, is spread
-    over several tasks.  Adds ``_known``, ``_rid`` and ``_status`` of the answer.
-    """
-    reg = registry.select(F.col("identifier").alias("_id"), F.col("known").alias("_known"),
-                          F.col("registry_id").alias("_rid"), F.col("status").alias("_status"))
-    return salted_lookup(paired, reg, ["patient_id"], ["_id"], ["path", "mtime"], "left").drop("_id")
-
-
 def online_routes(paired: DataFrame, registry: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Online run: match patients, then route; parked exams carry code 13.
 
@@ -82,3 +70,22 @@ def online_routes(paired: DataFrame, registry: DataFrame, as_of=DEFAULT_AS_OF) -
             .withColumn("registry_id", F.when(F.col("known"), pad_patient_id(F.col("_rid"))))
             .withColumn("report_time", as_timestamp(as_of))
             .drop("_known", "_rid", "_status"))
+
+
+def routes_at_arrival(paired: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Online routing where each exam's registry answer is the one valid at its own mtime.
+
+    This is the event-time view of a continuous run: the registry is never read
+    ahead of the export.  Keeps ``_next_known_at`` and ``_next_known_id``, the
+    time the registry first knows a parked exam's patient and its id then.
+    """
+    looked = answer_at(paired, answer_intervals(feeds), "patient_id", "mtime", ["path", "mtime"])
+    known = F.when(F.col("has_image"), F.coalesce(F.col("_known"), F.lit(False)))
+    route = (F.when(blocking(F.col("errors")), F.lit(ERROR))
+             .when(~known, F.lit(OUTGOING))
+             .when(F.size("errors") > 0, F.lit(ERROR))
+             .otherwise(F.lit(ARCHIVE)))
+    return (looked.withColumn("known", known).withColumn("route", route)
+            .withColumn("errors", F.when(F.col("route") == OUTGOING, add_code(F.col("errors"), codes.PATIENT_UNKNOWN))
+                        .otherwise(F.col("errors")))
+            .withColumn("registry_id", F.when(F.col("known"), pad_patient_id(F.col("_rid")))))
