@@ -44,14 +44,8 @@ def _tags(data: bytes) -> dict[int, tuple]:
     return tags
 
 
-def read_tiff(data: bytes | None) -> tuple[int, int, int, bytes] | None:
-    """``(width, height, channels, samples)`` of a complete baseline TIFF, else None.
-
-    Samples are one byte each, row by row from the top, channels interleaved.
-    """
-    if data is None:
-        return None
-    data = bytes(data)
+def _layout(data: bytes) -> tuple[int, int, int, list[tuple[int, int]]] | None:
+    """``(width, height, channels, strips)`` of a baseline 8-bit uncompressed TIFF whose strips lie in the file."""
     if not is_tiff_signature(data):
         return None
     try:
@@ -70,20 +64,37 @@ def read_tiff(data: bytes | None) -> tuple[int, int, int, bytes] | None:
         counts = tags[STRIP_COUNTS]
         if len(offsets) != len(counts) or width <= 0 or height <= 0:
             return None
-        need = width * height * channels
-        parts = []
-        for off, cnt in zip(offsets, counts):
-            if off + cnt > len(data):
-                return None
-            parts.append(data[off:off + cnt])
-        samples = b"".join(parts)
-        if len(samples) < need:
+        strips = list(zip(offsets, counts))
+        if any(off + cnt > len(data) for off, cnt in strips):
+            return None
+        if sum(cnt for _, cnt in strips) < width * height * channels:
             return None
-        return width, height, channels, samples[:need]
+        return width, height, channels, strips
     except (KeyError, IndexError, ValueError, struct.error):
         return None
 
 
+def is_complete_tiff(data: bytes | None) -> bool:
+    """True when ``read_tiff`` would decode the file; checks the header and strip bounds only."""
+    return data is not None and _layout(bytes(data)) is not None
+
+
+def read_tiff(data: bytes | None) -> tuple[int, int, int, bytes] | None:
+    """``(width, height, channels, samples)`` of a complete baseline TIFF, else None.
+
+    Samples are one byte each, row by row from the top, channels interleaved.
+    """
+    if data is None:
+        return None
+    data = bytes(data)
+    layout = _layout(data)
+    if layout is None:
+        return None
+    width, height, channels, strips = layout
+    samples = b"".join(data[off:off + cnt] for off, cnt in strips)
+    return width, height, channels, samples[:width * height * channels]
+
+
 def write_tiff(pixels: np.ndarray) -> bytes:
     """Encode a 2-D uint8 array as an uncompressed grey TIFF (one strip)."""
     height, width = pixels.shape

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from perispark.functions import codes
 from perispark.functions.text import is_blank, with_extension
-from perispark.functions.tiff import read_tiff
+from perispark.functions.tiff import is_complete_tiff
 from perispark.operators.extract import CZM, HFA
 from perispark.operators.joins import spread_for_tasks
 
@@ -17,7 +17,7 @@ from perispark.operators.joins import spread_for_tasks
 @F.pandas_udf(T.BooleanType())
 def tiff_decodable(content: pd.Series) -> pd.Series:
     """True when the bytes are a complete baseline TIFF that decodes."""
-    return content.map(lambda b: read_tiff(b) is not None).astype(bool)
+    return content.map(is_complete_tiff).astype(bool)
 
 
 def add_code(errors: Column, code: int) -> Column:
