@@ -107,3 +107,22 @@ def test_scan_check_agrees_with_decoding(data_root):
         contents = pq.read_table(f"{data_root}/{scale}/images.parquet", columns=["content"]).column(0).to_pylist()
         assert any(read_tiff(c) is None for c in contents)
         assert all(is_complete_tiff(c) == (read_tiff(c) is not None) for c in contents)
+
+
+def test_crop_and_thumbnail_jobs_with_a_fitting_region(spark, small):
+    from perispark.jobs import messages
+
+    decoded = {(r["path"], r["mtime"]): r for r in messages.decode_scans(spark, small).collect() if r["decodable"]}
+    crops = messages.crop_images(spark, small, x=8, y=4, w=40, h=100).collect()
+    assert len(crops) == len(decoded)
+    for c in crops[:20]:
+        d = decoded[(c["path"], c["mtime"])]
+        grid = np.frombuffer(d["pixels"], dtype=np.uint8).reshape(d["height"], d["width"])
+        assert (c["width"], c["height"]) == (40, d["height"] - 4)
+        assert c["pixels"] == grid[4:104, 8:48].tobytes()
+    from perispark.operators import images
+
+    thumbs = images.thumbnail_images(messages.crop_images(spark, small, x=8, y=4, w=40, h=100), 300, 306).collect()
+    assert len(thumbs) == len(crops)
+    assert all((t["thumb_width"], t["thumb_height"]) == fit_size(40, 44, 300, 306) for t in thumbs)
+    assert all(decode_gif(t["gif"]).shape == (t["thumb_height"], t["thumb_width"]) for t in thumbs[:20])
