@@ -89,3 +89,24 @@ def test_as_of_lookup_against_brute_force(spark):
         assert bool(r["_known"]) == known, (r["ident"], r["at"])
         if not known:
             assert r["_next_known_at"] == next_known, (r["ident"], r["at"])
+
+
+def test_check_demographics_on_made_up_tables(spark, scratch):
+    from perispark.jobs import registry
+
+    inbox = "/in/d"
+    folder = f"{scratch}/tables"
+    docs = [("same.xml", czm(patient_id="1", file_reference="a.tif")),
+            ("dob.xml", czm(patient_id="2", dob="1999-09-09", file_reference="b.tif")),
+            ("name.xml", czm(patient_id="3", family_name="Other", file_reference="c.tif")),
+            ("bare.xml", czm(patient_id="4", family_name="Anyone", dob="2000-01-01", file_reference="d.tif"))]
+    listing(spark, [(inbox, n, d.encode()) for n, d in docs]).write.parquet(f"{folder}/exports.parquet")
+    listing(spark, [(inbox, n, scan()) for n in ("a.tif", "b.tif", "c.tif", "d.tif")]) \
+        .write.parquet(f"{folder}/images.parquet")
+    # A made-up answer whose patient carries neither family name nor birth date.
+    bare = ('<feed xmlns="http://www.w3.org/2005/Atom"><entry><id>x/44</id><content><Patient>'
+            '<identifier><value value="4"/></identifier></Patient></content></entry></feed>')
+    feeds_df(spark, [("1", T0, 200, feed("11")), ("2", T0, 200, feed("22")), ("3", T0, 200, feed("33")),
+                     ("4", T0, 200, bare)]).write.parquet(f"{folder}/patient_feeds.parquet")
+    got = {r["path"].rsplit("/", 1)[1]: r["code"] for r in registry.check_demographics(spark, folder).collect()}
+    assert got == {"same.xml": None, "dob.xml": 16, "name.xml": 15, "bare.xml": None}
