@@ -8,6 +8,7 @@ is available without waiting for later data.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from perispark.operators.registry import answer_facts
 from perispark.streaming import ledger
 
 WINDOW_SCHEMA = "dir string, window_start timestamp, n_exams bigint, n_rejected bigint"
+REGISTRY_SCHEMA = "identifier string, fetched_at timestamp, status int, known boolean, registry_id string, entries int"
 
 
 def intake_window_counts(routed: DataFrame, watermark: str = "6 hours", size: str = "1 hour") -> DataFrame:
@@ -35,8 +37,13 @@ def run_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool =
 
 def final_windows(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
     """Emitted windows plus those still held in state: the complete result once input has ended."""
-    emitted = spark.read.parquet(sink).select("dir", F.col("w.start").alias("window_start"), "n_exams", "n_rejected")
-    state = spark.read.format("statestore").load(checkpoint)
+    try:
+        emitted = spark.read.parquet(sink).select("dir", F.col("w.start").alias("window_start"), "n_exams",
+                                                  "n_rejected")
+        state = spark.read.format("statestore").load(checkpoint)
+    except AnalysisException:
+        # No input arrived, so no window was emitted or kept.
+        return spark.createDataFrame([], WINDOW_SCHEMA)
     key_fields = state.schema["key"].dataType.fieldNames()
     value_fields = state.schema["value"].dataType.fieldNames()
     pending = state.select(F.col("key")[key_fields[0]].alias("dir"),
@@ -65,7 +72,10 @@ def registry_merge(store: str):
 
 def registry_table(spark: SparkSession, store: str) -> DataFrame:
     """The merged registry: one parsed answer per identifier, the latest response winning."""
-    raw = spark.read.parquet(f"{store.rstrip('/')}/responses").drop("batch_id", "seq")
+    try:
+        raw = spark.read.parquet(f"{store.rstrip('/')}/responses").drop("batch_id", "seq")
+    except AnalysisException:
+        return spark.createDataFrame([], REGISTRY_SCHEMA)
     newest = (raw.groupBy("identifier").agg(F.max(F.struct("fetched_at", "status", "body")).alias("r"))
               .select("identifier", "r.fetched_at", "r.status", "r.body"))
     return answer_facts(newest).select("identifier", "fetched_at", "status", "known", "registry_id", "entries")
