@@ -64,3 +64,12 @@ def test_exam_mix_cube_grand_total(spark, medium):
     total = cube.filter(F.col("grouping_id") == 15).collect()
     assert len(total) == 1 and total[0]["n_exams"] == accepted(spark, medium).count()
     assert cube.select("grouping_id").distinct().count() == 16
+
+
+def test_online_summary_covers_every_exam_once(spark, medium):
+    from perispark.jobs import registry
+
+    summary = {r["route"]: r for r in registry.online_intake_summary(spark, medium).collect()}
+    assert set(summary) == {"archive", "outgoing", "error"}
+    assert sum(r["n_exams"] for r in summary.values()) == registry.online_ingest(spark, medium).count()
+    assert all(r["n_patients"] <= r["n_exams"] for r in summary.values())
