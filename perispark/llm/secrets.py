@@ -98,7 +98,7 @@ def fit_randomness(secrets: list[str], plain: list[str], margin: float = 0.5) ->
     counts = np.full((2, 128, 128), 0.05)
     # Random strings draw on the whole key alphabet, whatever the few samples hold.
     keys = [c for c in range(128) if KEY_RUN.fullmatch(chr(c) * MIN_RANDOM)]
-    counts[0][np.ix_(keys, keys)] += 1.0
+    counts[0][np.ix_(keys, keys)] += 5.0
     for kind, strings in enumerate((secrets, plain)):
         for value in strings:
             codes = np.frombuffer(value.encode("ascii"), np.uint8)
