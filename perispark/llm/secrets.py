@@ -95,7 +95,7 @@ def fit_randomness(secrets: list[str], plain: list[str], margin: float = 0.5) ->
     """
     if not secrets or not plain:
         return None
-    counts = np.full((2, 128, 128), 0.05)
+    counts = np.zeros((2, 128, 128))
     # Random strings draw on the whole key alphabet, whatever the few samples hold.
     keys = [c for c in range(128) if KEY_RUN.fullmatch(chr(c) * MIN_RANDOM)]
     counts[0][np.ix_(keys, keys)] += 5.0
@@ -103,6 +103,9 @@ def fit_randomness(secrets: list[str], plain: list[str], margin: float = 0.5) ->
         for value in strings:
             codes = np.frombuffer(value.encode("ascii"), np.uint8)
             np.add.at(counts[kind], (codes[:-1], codes[1:]), 1)
+    # After a character seldom seen, each model expects the characters it has met anywhere.
+    anywhere = counts.sum(axis=1, keepdims=True) + 0.5
+    counts += 2 * anywhere / anywhere.sum(axis=2, keepdims=True)
     counts /= counts.sum(axis=2, keepdims=True)
     model = RandomnessModel(np.log(counts[0] / counts[1]), 0.0)
     joined = ["_".join(plain[i:i + 4]) for i in range(0, len(plain), 4)]
