@@ -46,9 +46,12 @@ class RandomnessModel:
     ratio: np.ndarray
     least: float
 
-    def score(self, value: str) -> float:
-        codes = np.frombuffer(value.encode("ascii"), np.uint8)
-        return float(self.ratio[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
+    def scores(self, values: list[str]) -> np.ndarray:
+        """The mean ratio of each value, which must have two characters or more."""
+        codes = np.frombuffer("\0".join([*values, ""]).encode("ascii"), np.uint8)
+        each = np.where((codes[:-1] > 0) & (codes[1:] > 0), self.ratio[codes[:-1], codes[1:]], 0.0)
+        sizes = np.array([len(v) for v in values])
+        return np.add.reduceat(each, np.cumsum(sizes + 1) - sizes - 1) / (sizes - 1)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -66,7 +69,7 @@ def find_secrets(text: str, model: RandomnessModel | None) -> tuple[list, list]:
     added = []
     for m in KEY_RUN.finditer(text) if model else ():
         value = m.group()
-        if (not value.isalpha() and any(map(str.isdigit, value)) and model.score(value) > model.least
+        if (not value.isalpha() and any(map(str.isdigit, value)) and model.scores([value])[0] > model.least
                 and not any(start < m.end() and m.start() < end for start, _, end in base)):
             added.append((m.start(), 3, m.end()))
     return base, sorted(base + added)
@@ -100,17 +103,16 @@ def fit_randomness(secrets: list[str], plain: list[str], margin: float = 0.5) ->
     keys = [c for c in range(128) if KEY_RUN.fullmatch(chr(c) * MIN_RANDOM)]
     counts[0][np.ix_(keys, keys)] += 5.0
     for kind, strings in enumerate((secrets, plain)):
-        for value in strings:
-            codes = np.frombuffer(value.encode("ascii"), np.uint8)
-            np.add.at(counts[kind], (codes[:-1], codes[1:]), 1)
+        codes = np.frombuffer("\0".join(strings).encode("ascii"), np.uint8).astype(int)
+        counts[kind] = np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
+        counts[kind, 0] = counts[kind, :, 0] = 0
     # After a character seldom seen, each model expects the characters it has met anywhere.
     anywhere = counts.sum(axis=1, keepdims=True) + 0.5
     counts += 2 * anywhere / anywhere.sum(axis=2, keepdims=True)
     counts /= counts.sum(axis=2, keepdims=True)
     model = RandomnessModel(np.log(counts[0] / counts[1]), 0.0)
-    joined = ["_".join(plain[i:i + 4]) for i in range(0, len(plain), 4)]
-    ordinary = [model.score(v) for v in joined if len(v) >= MIN_RANDOM]
-    model.least = max([0.0, *ordinary]) + margin
+    joined = [v for i in range(0, len(plain), 4) if len(v := "_".join(plain[i:i + 4])) >= MIN_RANDOM]
+    model.least = max(0.0, float(model.scores(joined).max()) if joined else 0.0) + margin
     return model
 
 
