@@ -16,7 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     the shared checkpoint folder; the rounds end when no label changes.  No links
     give no rows.
     """
-    links = links.where("a <> b")
+    links = cut_lineage(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    # Each node keeps the link to its smallest neighbour and hands its other links on to that one,
+    # so that many links within one group shrink to about one per node.
+    nearest = links.groupBy("b").agg(F.min("a").alias("nearest"))
+    passed_on = links.join(nearest, "b").where("a <> nearest").select(F.col("nearest").alias("a"), F.col("a").alias("b"))
+    links = passed_on.distinct().unionByName(nearest.select(F.col("nearest").alias("a"), "b"))
     both = cut_lineage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
                        .distinct())
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))

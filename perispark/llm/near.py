@@ -9,7 +9,7 @@ are one class from the start.  Of the others,
    below ``MISS``; what stays connected is a cluster;
 3. within each cluster the links are decided on the full shingle sets.
 
-Buckets and clusters of any size are handled whole: beyond ``BLOCK`` members they
+Buckets and clusters of any size are handled whole: beyond a number of members they
 are cut into blocks and every pair of blocks is compared in a task of its own.
 Only spanning links leave a task, never all pairs.
 """
@@ -32,7 +32,8 @@ BANDS, BAND_SLOTS = 25, 5
 SLOTS = 128
 # Signature slots compared at a time, and the chance of dropping a pair that is similar enough.
 BATCH, MISS = 32, 1e-4
-BLOCK = 512
+# Documents compared in one task by signature, and by their full texts; larger groups are cut into blocks.
+SKETCH_BLOCK, TEXT_BLOCK = 2048, 512
 # Distinct words whose hashes a task keeps at hand.
 WORD_CACHE = 500_000
 
@@ -169,13 +170,13 @@ def exact_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def in_blocks(rows: DataFrame, group: str, item: str) -> DataFrame:
+def in_blocks(rows: DataFrame, group: str, item: str, block: int) -> DataFrame:
     """Give each row of ``rows(group, size, item, ...)`` its block pairs ``lo``, ``hi`` within the group.
 
-    A group of up to ``BLOCK`` rows is one block.  A larger one is cut by a hash of
+    A group of up to ``block`` rows is one block.  A larger one is cut by a hash of
     the item, and each block is copied once for every other block of the group.
     """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64(item, group), blocks).cast("int")
     others = F.when(blocks == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), blocks - 1), F.col("own")))
@@ -210,7 +211,7 @@ def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
     keys = classes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("doc"))
     shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     rows = keys.join(shared, "band").join(classes.select(F.col("doc_id").alias("doc"), "sketch"), "doc")
-    groups = (in_blocks(rows, "band", "doc").groupBy("band", "lo", "hi")
+    groups = (in_blocks(rows, "band", "doc", SKETCH_BLOCK).groupBy("band", "lo", "hi")
               .agg(F.collect_list(F.struct("doc", "sketch")).alias("members")))
 
     def make():
@@ -230,7 +231,7 @@ def verified_links(documents: DataFrame, clusters: DataFrame, shingle: int, perc
     """Links ``(a, b)`` that connect each cluster's documents as far as their full shingle sets are similar."""
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     rows = clusters.join(sizes, "component").join(documents.select(F.col("doc_id").alias("node"), "text"), "node")
-    groups = (in_blocks(rows, "component", "node").groupBy("component", "lo", "hi")
+    groups = (in_blocks(rows, "component", "node", TEXT_BLOCK).groupBy("component", "lo", "hi")
               .agg(F.collect_list(F.struct("node", "text")).alias("members")))
 
     def make():
@@ -263,7 +264,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     sets = profile.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     copies = sets.where("n > 1").select("set_key", "first")
     owner = cut_lineage(profile.select("doc_id", "n_shingles", "set_key").join(copies, "set_key", "left")
-                        .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))) 
+                        .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
     classes = profile.where("n_shingles > 0").join(owner.where("doc_id = first").select("doc_id"), "doc_id")
     clusters = connected_components(candidate_links(classes, percent))
     found = connected_components(verified_links(documents, clusters, shingle, percent))

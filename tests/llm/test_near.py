@@ -42,7 +42,8 @@ def edited(text: str, edits: int, rng: random.Random) -> str:
 @pytest.mark.parametrize("block", [512, 8])
 def test_groups_match_brute_force(spark, monkeypatch, size, block):
     """Copies with few to many edits, so that some links only hold through a third document; also with tiny blocks."""
-    monkeypatch.setattr(near, "BLOCK", block)
+    monkeypatch.setattr(near, "SKETCH_BLOCK", block)
+    monkeypatch.setattr(near, "TEXT_BLOCK", block)
     rng = random.Random(4)
     texts: dict[int, str | None] = {0: None, 1: "", 2: " \n ", 3: "One", 4: "one", 5: "two words", 6: "TWO  words", 7: "ÄB c", 8: "äb c"}
     for family in range(6):
