@@ -14,7 +14,7 @@ from perispark.operators import delivery, images, render
 from perispark.operators.pair import latest_paths
 from perispark.operators.registry import latest_responses
 from perispark.operators.route import ARCHIVE, ERROR, OUTGOING
-from perispark.session import work_dir
+from perispark.session import cut_lineage, work_dir
 
 # Default destination folders of routed files.
 DEFAULT_ARCHIVE_DIR = "/srv/vf/archive"
@@ -48,9 +48,13 @@ def accepted_with_renditions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_
     return render.with_renditions(accepted(spark, folder, as_of), Tables(spark, folder).images)
 
 
-def image_renditions(spark: SparkSession, folder: str) -> DataFrame:
-    """Sizes of the full and thumbnail GIF renditions of every accepted exam's scan."""
-    return accepted_with_renditions(spark, folder).select(
+def image_renditions(spark: SparkSession, folder: str, geometry=render.DEFAULT_CROP, box=render.DEFAULT_BOX) -> DataFrame:
+    """Sizes of the full and thumbnail GIF renditions of every accepted exam's scan.
+
+    ``geometry`` is the crop as x, y, width and height, ``box`` the thumbnail's largest width and height.
+    """
+    rows = render.with_renditions(accepted(spark, folder), Tables(spark, folder).images, geometry, box)
+    return rows.select(
         "path", "mtime", "image_path", "full_width", "full_height", "thumb_width", "thumb_height")
 
 
@@ -130,15 +134,21 @@ def spool_unsent(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataF
 
 def file_moves(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, archive_dir: str = DEFAULT_ARCHIVE_DIR,
                error_dir: str = DEFAULT_ERROR_DIR, outgoing_dir: str = DEFAULT_OUTGOING_DIR) -> DataFrame:
-    """The moves of every routed export and its image into the archive, error or outgoing folder.
+    """The moves of every routed export and its image into the archive, error or outgoing folder."""
+    return moves_of(online(spark, folder, as_of), Tables(spark, folder).images, archive_dir, error_dir,
+                    outgoing_dir).drop("version")
+
+
+def moves_of(routed: DataFrame, images: DataFrame, archive_dir: str = DEFAULT_ARCHIVE_DIR,
+             error_dir: str = DEFAULT_ERROR_DIR, outgoing_dir: str = DEFAULT_OUTGOING_DIR) -> DataFrame:
+    """The file moves ``src, kind, version, route, dst`` that carry out the exams' routes.
 
     Each source moves once, with the route of the latest exam (by mtime) that
     claims it; rejects without a paired image take their sibling scan along.
     The routed exams flow through one pass: every exam emits its export and
     its image as two rows, which one aggregation reduces per source.
     """
-    routed = online(spark, folder, as_of)
-    siblings = latest_paths(Tables(spark, folder).images).select(
+    siblings = latest_paths(images).select(
         F.col("dir").alias("_sdir"), F.col("file_name").alias("_sname"), F.col("image_path").alias("sibling_path"))
     wants_sibling = ((F.array_contains("errors", codes.MALFORMED_XML) | F.array_contains("errors", codes.MISSING_IMAGE))
                      & F.col("image_path").isNull())
@@ -156,7 +166,7 @@ def file_moves(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, archive_di
     route_dir = (F.when(F.col("route") == ARCHIVE, F.lit(archive_dir.rstrip("/")))
                  .when(F.col("route") == ERROR, F.lit(error_dir.rstrip("/")))
                  .otherwise(F.lit(outgoing_dir.rstrip("/"))))
-    return (latest.select("src", "kind", F.col("_last.route").alias("route"))
+    return (latest.select("src", "kind", F.col("_last.mtime").alias("version"), F.col("_last.route").alias("route"))
             .withColumn("dst", F.concat(route_dir, F.lit("/"), F.regexp_extract("src", r"[^/]*\z", 0))))
 
 
@@ -170,7 +180,8 @@ def deliver_measurements(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     rows = measurements(spark, folder, as_of).withColumn(
         "report_id", F.sha2(F.concat_ws("\u0000", F.col("path"), F.unix_micros("mtime").cast("string")), 256))
     transport = transport or delivery.FolderTransport(work_dir(spark, "outbox"))
-    responses = delivery.deliver(rows, transport, carry=["path", "mtime"])
+    # Stored first: otherwise every action on the result would send all messages again.
+    responses = cut_lineage(delivery.deliver(rows, transport, carry=["path", "mtime"]))
     return responses.select("path", "mtime", F.col("key").alias("report_id"), "status", "body", "sent_at")
 
 
