@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perispark.session import cut_lineage
+
 COLUMNS = ("source", "lang", "topic")
 # Values with a target of their own per column; further ones share the target of REST.
 MAX_VALUES = 200
@@ -70,7 +72,7 @@ def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | N
     rows = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
                             F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce(topic, F.lit("")).alias("topic"),
                             F.ceil((F.coalesce(F.length("text"), F.lit(0)) + 1) / 4).alias("n_tokens"))
-    counted = rows.groupBy(*COLUMNS).agg(F.sum("n_tokens").cast("double").alias("tokens"))
+    counted = cut_lineage(rows.groupBy(*COLUMNS).agg(F.sum("n_tokens").cast("double").alias("tokens")))
     named: dict[str, list[str]] = {}
     for column in COLUMNS:
         largest = counted.groupBy(column).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), column).limit(MAX_VALUES)
