@@ -29,7 +29,7 @@ from perispark.session import cut_lineage
 # Equal payloads of at least this many bytes are stored once.
 SHARED_PAYLOAD = 100
 GZIP = 16 + zlib.MAX_WBITS
-LEVEL, CHUNK = 1, 1 << 18
+LEVEL, CHUNK = 4, 1 << 18
 
 
 def write_whole(path: str, parts: Iterator[bytes]) -> None:
@@ -42,14 +42,14 @@ def write_whole(path: str, parts: Iterator[bytes]) -> None:
     system.move(draft, target)
 
 
-def record(page_id: int, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record of an HTTP response; a revisit keeps the HTTP header, with the full length, and no payload."""
-    header = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    header = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = header if refers_to is not None else header + payload
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
              f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
              f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%') if url else f'urn:page:{page_id}'}",
-             f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http;msgtype=response",
+             f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}", "Content-Type: application/http;msgtype=response",
              f"Content-Length: {len(block)}"]
     if refers_to is not None:
         lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -104,12 +104,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     more, the page with the smallest id is the response and the others revisit it.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    sums = pages.select("page_id", F.octet_length(payload).alias("size"), F.sha2(payload, 256).alias("digest"))
+    sums = pages.select("page_id", F.octet_length(payload).alias("size"), F.unhex(F.sha2(payload, 256)).alias("digest"))
     shared = (sums.where(F.col("size") >= SHARED_PAYLOAD).groupBy("digest")
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
-    known = sums.join(shared.select("digest", "first"), "digest", "left").select(
-        "page_id", "digest", "size", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
-    rows = pages.select("page_id", "url", payload.alias("payload")).join(known, "page_id")
+    revisits = (sums.select("page_id", "digest").join(shared, "digest").where("page_id <> first")
+                .select("page_id", F.col("first").alias("refers_to")))
+    rows = pages.select("page_id", "url", payload.alias("payload")).join(revisits, "page_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{folder}/{TaskContext.get().partitionId():06d}-whole.warc.gz"
@@ -121,12 +121,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
         def stream() -> Iterator[bytes]:
             machine = zlib.compressobj(LEVEL, zlib.DEFLATED, GZIP)
             for batch in (b for part in ([first], batches) for b in part):
-                for row in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "payload", "size", "digest", "refers_to"))):
+                for row in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "payload", "refers_to"))):
                     yield machine.compress(record(*row, date))
             yield machine.flush()
         write_whole(path, stream())
         yield pa.RecordBatch.from_pydict({"path": [path]})
-    return cut_lineage(rows.select("page_id", "url", "payload", "size", "digest", "refers_to").mapInArrow(run, "path string"))
+    return cut_lineage(rows.select("page_id", "url", "payload", "refers_to").mapInArrow(run, "path string"))
 
 
 def per_file(files: DataFrame, handle, schema: str) -> DataFrame:
