@@ -54,6 +54,13 @@ EXAM_SPEC = XmlSpec(fields={
     ),
 })
 
+# The exam fields and the mean deviation, which CZM exports name in one of two ways.
+_ANALYSIS = _CZM + "CZM_HFA_Analysis_M/"
+DEVIATION_SPEC = XmlSpec(
+    fields={CZM_ROOT: (*EXAM_SPEC.fields[CZM_ROOT], ("md", _ANALYSIS + "md"), ("long_md", _ANALYSIS + "mean_deviation")),
+            HFA_ROOT: (*EXAM_SPEC.fields[HFA_ROOT], ("md", _HFA_EXAM + "STATIC_TEST/MD"))},
+    counts=(("n_md", _ANALYSIS + "md"),))
+
 EXAM_FIELDS = ("patient_id", "first_name", "last_name", "dob", "study_date", "study_time",
                "eye", "test_name", "test_type", "file_reference")
 
@@ -138,12 +145,19 @@ def collect_errors(candidates: list[Column]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*candidates))))
 
 
-def extract_exams(probed: DataFrame, id_pattern: str = codes.DEFAULT_ID_PATTERN) -> DataFrame:
+def mean_deviation() -> Column:
+    """The text of an export's mean deviation, from a probe with :data:`DEVIATION_SPEC`."""
+    x = F.col("x")
+    return F.when((x["root"] == CZM_ROOT) & (x["n_md"] == 0), x["long_md"]).otherwise(x["md"]).alias("mean_deviation")
+
+
+def extract_exams(probed: DataFrame, id_pattern: str = codes.DEFAULT_ID_PATTERN, more: list[Column] | None = None) -> DataFrame:
     """Both dialects and unreadable files in one schema, with validation codes.
 
     One row per ``(path, mtime)`` of the probed input: ``dialect`` is ``czm``,
     ``hfa``, ``other`` (code 17) or null for a file that is not well-formed
     (code 2, ``parsed`` false).  Fields are null unless the dialect is known.
+    ``more`` columns over the probed input are carried along.
     """
     x = F.col("x")
     parsed = x["wellformed"]
@@ -169,7 +183,7 @@ def extract_exams(probed: DataFrame, id_pattern: str = codes.DEFAULT_ID_PATTERN)
     fields = {n: F.when(is_czm, czm[n]).when(is_hfa, hfa[n]) for n in names}
     staged = probed.select(
         "path", "mtime", "dir", "file_name", parsed.alias("parsed"), dialect.alias("dialect"),
-        *[fields[n].alias(n) for n in names])
+        *[fields[n].alias(n) for n in names], *(more or []))
     cols = {n: F.col(n) for n in names}
     validation = collect_errors(required_errors(cols) + [identifier_error(cols["patient_id"], id_pattern)])
     errors = (F.when(~F.col("parsed"), F.array(F.lit(codes.MALFORMED_XML)))

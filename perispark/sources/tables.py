@@ -14,12 +14,13 @@ PATIENT_FEEDS = "patient_feeds"
 FIELD_REPORT = "field_report"
 FIELD_ERROR_REPORT = "field_error_report"
 COMMS_LOG = "comms_log"
+EXAM_DELIVERIES = "exam_deliveries"
 PARKED_FILES = "parked_files"
 DIRECTORIES = "directories"
 FAULT_CODES = "fault_codes"
 
 ALL_TABLES = (EXPORTS, IMAGES, PATIENT_FEEDS, FIELD_REPORT, FIELD_ERROR_REPORT,
-              COMMS_LOG, PARKED_FILES, DIRECTORIES, FAULT_CODES)
+              COMMS_LOG, EXAM_DELIVERIES, PARKED_FILES, DIRECTORIES, FAULT_CODES)
 
 
 def table_path(folder: str, name: str) -> str:
