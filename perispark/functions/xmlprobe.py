@@ -21,6 +21,7 @@ Fields are configured per root element, so one probe serves several dialects.
 
 from __future__ import annotations
 
+import codecs
 import re
 from dataclasses import dataclass, field
 from xml.parsers import expat
@@ -31,6 +32,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Encodings that the parser reads by itself, and the first bytes of a document in UTF-32.
+_READABLE = {b"utf-8", b"utf-16", b"utf-16le", b"utf-16be", b"us-ascii", b"iso-8859-1"}
+_WIDE = {b"\xff\xfe\0\0": "utf-32-le", b"<\0\0\0": "utf-32-le", b"\0\0\xfe\xff": "utf-32-be", b"\0\0\0<": "utf-32-be"}
+_DECLARED = re.compile(rb"""<\?xml\s[^>]*?\sencoding\s*=\s*["']([A-Za-z][A-Za-z0-9._-]*)["']""")
+
+
+def as_utf8(raw: bytes) -> bytes | None:
+    """The document in UTF-8 when it declares an encoding that the parser cannot read, such as Shift_JIS; else None."""
+    wide = _WIDE.get(raw[:4])
+    head = raw[:1024].decode(wide, "ignore").lstrip("\ufeff").encode() if wide else raw
+    declared = _DECLARED.match(head)
+    if declared is None or declared[1].lower() in _READABLE:
+        return None
+    name = declared[1].decode()
+    if wide and not codecs.lookup(name).name.startswith("utf-32"):
+        return None
+    return raw.decode(wide or name).removeprefix("\ufeff").encode()
+
+
 class _Rejected(Exception):
     """Raised from a parser callback to stop on a forbidden construct."""
 
@@ -125,7 +145,12 @@ class XmlProber:
             parser = expat.ParserCreate(encoding="UTF-8")
         else:
             raw = bytes(data)
-            parser = expat.ParserCreate()
+            try:
+                decoded = as_utf8(raw)
+            except (LookupError, ValueError):
+                return bad
+            parser = expat.ParserCreate(encoding=None if decoded is None else "UTF-8")
+            raw = raw if decoded is None else decoded
         if not raw:
             return bad
 

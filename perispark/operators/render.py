@@ -1,10 +1,8 @@
 """Measurement messages, media and diagnostic report resources, and image renditions.
 
 Messages are built with ``concat`` of XML-escaped values inside whole-stage
-code generation.  Pixels are attached only to the rows being rendered: the
-image keys of accepted exams select scans with a semi-join, every scan is
-decoded and re-encoded once in an Arrow-batched pandas UDF, and the small
-renditions are joined back to the exams that claim them.
+code generation.  Scans are joined to the exams that claim them by path and
+mtime, and decoded and re-encoded there in one Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -160,6 +158,7 @@ def diagnostic_report(registry_id: Column, attachments: Column) -> Column:
     ``attachments`` is an array of ``struct(content_type, title, data)``.  The
     subject is ``patient/pat-<registry id>``; every attachment becomes a result
     reference ``#r<i>`` and a contained observation ``r<i>``, counting from 1.
+    The report's image links to the scan's media resource.
     """
     def contained(a, i):
         return F.concat(F.lit('<contained><Observation id="r'), (i + 1).cast("string"),
@@ -175,4 +174,5 @@ def diagnostic_report(registry_id: Column, attachments: Column) -> Column:
         F.array_join(F.transform(attachments, contained), ""),
         F.lit('<subject><reference value="patient/pat-'), F.coalesce(registry_id, F.lit("")), F.lit('"/></subject>'),
         F.array_join(F.transform(attachments, result), ""),
+        F.lit(f'<image><link><reference value="{MEDIA_SUBJECT}"/></link></image>'),
         F.lit("</DiagnosticReport>"))

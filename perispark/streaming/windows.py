@@ -19,11 +19,14 @@ WINDOW_SCHEMA = "dir string, window_start timestamp, n_exams bigint, n_rejected
 REGISTRY_SCHEMA = "identifier string, fetched_at timestamp, status int, known boolean, registry_id string, entries int"
 
 
-def intake_window_counts(routed: DataFrame, watermark: str = "6 hours", size: str = "1 hour") -> DataFrame:
-    """Streaming counts of exams and rejects per folder and event-time window."""
+def intake_window_counts(routed: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Streaming counts of exams and rejects per folder and event-time window.
+
+    The watermark on ``mtime`` belongs on the source, so that it also bounds the
+    keys remembered for dropping repeated listings.
+    """
     rejected = (F.col("route") == "error").cast("long")
-    return (routed.withWatermark("mtime", watermark)
-            .groupBy("dir", F.window("mtime", size).alias("w"))
+    return (routed.groupBy("dir", F.window("mtime", size).alias("w"))
             .agg(F.count(F.lit(1)).alias("n_exams"), F.sum(rejected).alias("n_rejected")))
 
 
