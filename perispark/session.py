@@ -25,21 +25,23 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "perispark", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "perispark", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings, for local runs and tests.
+    """A session with the recommended settings.
 
-    A cluster names its shared folder in ``spark.checkpoint.dir``; only when
-    the setting is unset, as in a local run, a new local folder is used.
+    A local run gets 8 shuffle partitions and a new local folder for checkpoints
+    unless told otherwise.  A cluster keeps its own number of partitions and must
+    name its shared folder in ``spark.checkpoint.dir``.
     """
-    builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+    local = master.startswith("local")
+    builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    if shuffle_partitions or local:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get(CHECKPOINT_CONF, None):
+    if local and not spark.conf.get(CHECKPOINT_CONF, None):
         spark.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="perispark-local-"))
     return spark
 

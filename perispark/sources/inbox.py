@@ -2,22 +2,20 @@
 
 ``binaryFile`` reads the files of a folder in parallel but leaves out empty
 files and names starting with ``_`` or ``.``.  An empty or oddly named export
-must still get a report, so the folder listing is compared with what
-``binaryFile`` returned and the skipped files are added: their bytes are read
-on the executors through ``pyarrow.fs``, which opens local, HDFS and object
-store URIs.  Only the skipped files' names pass through the driver.
+must still get a report, so one task lists the folder for the files left out
+and others read them, through ``pyarrow.fs``, which opens local, HDFS and object
+store URIs.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from fnmatch import fnmatchcase
 
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LISTING_SCHEMA = "path string, dir string, file_name string, mtime timestamp, content binary"
 XML_GLOB = "*.[xX][mM][lL]"
 
 
@@ -28,47 +26,41 @@ def _listing(df: DataFrame) -> DataFrame:
                      F.col("modificationTime").alias("mtime"), "content")
 
 
-def _skipped(spark: SparkSession, folder: str, name_glob: str) -> list[tuple[str, int, dt.datetime, str]]:
-    """Files of ``folder`` (no recursion) matching ``name_glob`` that ``binaryFile`` leaves out."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    pattern = jvm.org.apache.hadoop.fs.GlobPattern(name_glob)
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isFile() and pattern.matches(name) and (status.getLen() == 0 or name[:1] in "_."):
-            mtime = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
-            out.append((status.getPath().toUri().getPath(), int(status.getLen()), mtime.replace(tzinfo=None),
-                        status.getPath().toUri().toString()))
-    return out
+def _list_skipped(name_glob: str):
+    """Lists, for each ``root`` folder, the files matching ``name_glob`` that ``binaryFile`` leaves out."""
+    def find(batches):
+        for batch in batches:
+            for root in batch["root"]:
+                filesystem, base = fs.FileSystem.from_uri(root)
+                found = [f for f in filesystem.get_file_info(fs.FileSelector(base)) if f.is_file
+                         and fnmatchcase(f.base_name, name_glob) and (f.size == 0 or f.base_name[0] in "_.")]
+                yield pd.DataFrame({"root": root, "place": [f.path for f in found], "file_name": [f.base_name for f in found],
+                                    "millis": [f.mtime_ns // 1_000_000 for f in found]})
+    return find
 
 
 def _read_files(batches):
     for batch in batches:
         contents = []
-        for uri in batch["uri"]:
-            filesystem, path = fs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(path) as stream:
+        for root, place in zip(batch["root"], batch["place"]):
+            with fs.FileSystem.from_uri(root)[0].open_input_stream(place, compression=None) as stream:
                 contents.append(stream.read())
-        yield pd.DataFrame({"path": batch["path"], "dir": batch["dir"], "file_name": batch["file_name"],
-                            "mtime": batch["mtime"], "content": contents})
+        yield batch[["file_name", "millis"]].assign(content=contents)
 
 
 def read_inbox(spark: SparkSession, folder: str, name_glob: str = XML_GLOB) -> DataFrame:
     """Every file of ``folder`` whose name matches ``name_glob``, without recursion, as a listing."""
     found = _listing(spark.read.format("binaryFile").option("pathGlobFilter", name_glob)
                      .option("recursiveFileLookup", "false").load(folder))
-    skipped = _skipped(spark, folder, name_glob)
-    named = [(p, p.rsplit("/", 1)[0], p.rsplit("/", 1)[1], m, uri) for p, size, m, uri in skipped if size > 0]
-    empty = [(p, p.rsplit("/", 1)[0], p.rsplit("/", 1)[1], m, b"") for p, size, m, _ in skipped if size == 0]
-    if named:
-        paths = spark.createDataFrame(named, "path string, dir string, file_name string, mtime timestamp, uri string")
-        found = found.unionByName(paths.mapInPandas(_read_files, LISTING_SCHEMA))
-    if empty:
-        found = found.unionByName(spark.createDataFrame(empty, LISTING_SCHEMA))
-    return found
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root)
+    inbox = F.lit(root.toString().removeprefix("file:"))
+    skipped = (spark.createDataFrame([(root.toUri().toString(),)], "root string")
+               .mapInPandas(_list_skipped(name_glob), "root string, place string, file_name string, millis long")
+               .repartition("place").mapInPandas(_read_files, "file_name string, millis long, content binary"))
+    return found.unionByName(skipped.select(
+        F.concat(inbox, F.lit("/"), "file_name").alias("path"), inbox.alias("dir"), "file_name",
+        F.timestamp_millis("millis").alias("mtime"), "content"))
 
 
 def read_scans(spark: SparkSession, folder: str) -> DataFrame:

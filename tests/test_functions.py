@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from perispark.functions import codes
-from perispark.functions.gif import decode_gif, encode_gif, fit_size
+from perispark.functions.gif import encode_gif, fit_size
 from perispark.functions.text import encode_base64, pad_patient_id, patient_placeholder, strip_fhir_prefix
 from perispark.functions.tiff import read_tiff, write_tiff
 from perispark.operators.render import add_fhir_prefix, render_one
+from tests.gif_reader import decode_gif
 
 
 def one_column(spark, values, expr, kind="string"):

@@ -188,3 +188,35 @@ def test_scan_jobs(spark, clinic):
     values = {e.tag: e.get("value") for e in ET.fromstring(payloads["far"][2])}
     assert (values["eye"], values["study_datetime"]) == ("B", "2025-02-22 10:11:12.000")
     assert base64.b64decode(values["image_scan_data"])[:6] == b"GIF89a"
+
+
+def test_online_cycle_against_a_minute_by_minute_replay(spark, clinic, tmp_path):
+    from perispark.functions.codes import BACKOFF_SECONDS
+    from perispark.jobs import runs
+
+    end = T0 + dt.timedelta(days=11)
+    (tmp_path / "sent").mkdir()
+    for _ in range(2):
+        rows = runs.online_cycle(spark, clinic, end, f"{tmp_path}/store", receiver(tmp_path / "sent"))
+        got = by_path(rows, "route", "settled_at", "n_tries", "n_errors", "registry_id")
+
+    def replay(arrived: dt.datetime, known_from: dt.datetime, errors: int) -> tuple:
+        tries, now = 0, arrived.replace(second=0)
+        while now <= end:
+            wait = BACKOFF_SECONDS[min(errors, len(BACKOFF_SECONDS)) - 1]
+            if now > arrived and (now - arrived).total_seconds() > wait:
+                tries += 1
+                if now >= known_from:
+                    return now, tries, errors
+                errors += 1
+            now += dt.timedelta(minutes=1)
+        return None, tries, errors
+    at, tries, errors = replay(minute(3), T0 + dt.timedelta(days=10), 1)
+    never = replay(minute(6), dt.datetime.max, 2)
+    assert got == {
+        "ok": ("archive", minute(0), 0, 0, "0000077"), "again": ("archive", minute(7), 0, 0, "0000077"),
+        "far": ("archive", at, tries, errors, "0000099"), "id": ("outgoing", *never, None),
+        "bad": ("error", minute(1), 0, 1, None), "lost": ("error", minute(2), 0, 2, None),
+        "note": ("error", minute(4), 0, 1, None), "h_OU_": ("error", minute(5), 0, 1, None)}
+    assert list(calls(tmp_path / "sent").values()) == [1, 1, 1]
+    assert spark.read.parquet(f"{tmp_path}/store/comms_log").count() == 3
