@@ -13,12 +13,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perispark.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from perispark.session import cut_lineage
 
 COLUMNS = ("source", "lang", "topic")
-# Values with a target of their own per column; further ones share the target of REST.
-MAX_VALUES = 200
-REST = "(rest)"
+# Up to so many cells are raked in memory; more are raked where they are stored, by the same steps.
+LOCAL_CELLS = 50_000
 # Shares follow the token totals to this power: 1 keeps them, 0 makes them equal.
 FLATTEN = 0.9
 
@@ -40,23 +40,76 @@ def rake(cells: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
     """One factor per value of each column, such that every column's weighted shares meet its targets.
 
     ``cells`` holds token totals and ``codes`` each cell's value number per column.
-    Values without tokens keep the factor 1.
+    Values without tokens keep the factor 1.  Where targets contradict each other, the
+    weights settle with the last column's targets met.
     """
     factors = [np.ones(len(t)) for t in targets]
     total = cells.sum()
     for _ in range(rounds):
-        worst = 0.0
+        moved = np.ones(len(cells))
         for k, target in enumerate(targets):
             weight = cells * np.prod([f[c] for f, c in zip(factors, codes)], axis=0)
             held = np.bincount(codes[k], weight, len(target))
             change = np.where(held > 0, target * total / np.maximum(held, 1e-300), 1.0)
             factors[k] *= change
-            worst = max(worst, float(np.abs(np.log(np.maximum(change[held > 0], 1e-300))).max(initial=0)))
-        if worst < close:
+            moved *= change[codes[k]]
+        if np.abs(moved - 1).max(initial=0) < close:
             break
     return factors
 
 
+def rake_collected(counted: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """The cells with their ``weight``, raked in memory."""
+    cells = sorted(counted.select(*COLUMNS, "tokens").collect())
+    tokens = np.array([c.tokens for c in cells], float)
+    codes, wanted = [], []
+    for column in COLUMNS:
+        number = {v: k for k, v in enumerate(sorted({c[column] for c in cells}))}
+        codes.append(np.array([number[c[column]] for c in cells], int))
+        share = targets.get(column) or flattened_targets(dict(zip(number, np.bincount(codes[-1], tokens, len(number)))))
+        found = np.array([share.get(v, 0.0) for v in number])
+        wanted.append(found / max(found.sum(), 1e-300))
+    weights = np.prod([f[c] for f, c in zip(rake(tokens, codes, wanted), codes)], axis=0)
+    return counted.sparkSession.createDataFrame([(*c, float(w)) for c, w in zip(cells, weights)],
+                                                ", ".join(f"{c} string" for c in COLUMNS) + ", tokens double, weight double")
+
+
+def rake_stored(counted: DataFrame, targets: dict[str, dict[str, float]], rounds: int = 100,
+                close: float = 1e-4) -> DataFrame:
+    """The cells with their ``weight``, raked by ``rake``'s steps on tables: one of factors per column, with a row per value."""
+    spark, total = counted.sparkSession, counted.agg(F.sum("tokens")).first()[0]
+    tables, few = {}, {}
+    for column in COLUMNS:
+        values = counted.groupBy(column).agg(F.sum("tokens").alias("held"))
+        if targets.get(column):
+            given = spark.createDataFrame([(v, float(s)) for v, s in targets[column].items()], f"{column} string, share double")
+            values = values.join(given, column, "left").select(column, F.coalesce("share", F.lit(0.0)).alias("share"))
+        else:
+            values = values.select(column, F.pow("held", F.lit(FLATTEN)).alias("share"))
+        values = cut_lineage(values)
+        whole, count = values.agg(F.sum("share"), F.count("*")).first()
+        few[column] = count <= BROADCAST_ROW_LIMIT
+        tables[column] = values.select(column, (F.col("share") / max(whole, 1e-300)).alias("share"),
+                                       F.lit(1.0).alias("factor"), F.lit(1.0).alias("change"))
+
+    def product(name: str) -> DataFrame:
+        """The cells with the product of their values' ``name`` as ``weight``."""
+        found, weight = counted, F.lit(1.0)
+        for column, table in tables.items():
+            table = table.select(column, F.col(name).alias(f"{column}_{name}"))
+            found, weight = found.join(F.broadcast(table) if few[column] else table, column), weight * F.col(f"{column}_{name}")
+        return found.select(*COLUMNS, "tokens", weight.alias("weight"))
+    for _ in range(rounds):
+        for column in COLUMNS:
+            held = product("factor").groupBy(column).agg(F.sum(F.col("tokens") * F.col("weight")).alias("held"))
+            change = F.when(F.col("held") > 0, F.col("share") * total / F.col("held")).otherwise(1.0)
+            tables[column] = cut_lineage(tables[column].join(held, column).select(
+                column, "share", (F.col("factor") * change).alias("factor"), change.alias("change")))
+        if product("change").agg(F.max(F.abs(F.col("weight") - 1))).first()[0] < close:
+            break
+    return cut_lineage(product("factor"))
+
+
 def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 17,
                   topic: Column | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``, ``probability`` and ``kept``.
@@ -67,38 +120,16 @@ def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | N
     the text's characters, one at least.  A document is kept when a hash of its id
     and ``seed`` falls below its probability, so a rerun keeps the same documents.
     """
-    spark = documents.sparkSession
     topic = text_topic(F.coalesce("text", F.lit(""))) if topic is None else topic
     rows = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
                             F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce(topic, F.lit("")).alias("topic"),
                             F.ceil((F.coalesce(F.length("text"), F.lit(0)) + 1) / 4).alias("n_tokens"))
     counted = cut_lineage(rows.groupBy(*COLUMNS).agg(F.sum("n_tokens").cast("double").alias("tokens")))
-    named: dict[str, list[str]] = {}
-    for column in COLUMNS:
-        largest = counted.groupBy(column).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), column).limit(MAX_VALUES)
-        named[column] = sorted({*(r[column] for r in largest.collect()), *(targets or {}).get(column, ())})
-    pooled = [F.when(F.col(c).isin(named[c]), F.col(c)).otherwise(REST).alias(c) for c in COLUMNS]
-    # At most MAX_VALUES values and REST per column, so the cells on the driver are bounded.
-    cells = counted.select(*pooled, "tokens").groupBy(*COLUMNS).agg(F.sum("tokens").alias("tokens")).collect()
-    cells.sort()
-    tokens = np.array([c.tokens for c in cells], float)
-    codes, wanted, values = [], [], []
-    for column in COLUMNS:
-        held = sorted({c[column] for c in cells})
-        codes.append(np.array([held.index(c[column]) for c in cells], int))
-        totals = dict(zip(held, np.bincount(codes[-1], tokens, len(held))))
-        share = (targets or {}).get(column) or flattened_targets(totals)
-        found = np.array([share.get(v, 0.0) for v in held])
-        wanted.append(found / max(found.sum(), 1e-300))
-        values.append(held)
-    factors = rake(tokens, codes, wanted) if cells else [np.zeros(0)] * len(COLUMNS)
-    largest = max(np.prod([f[c] for f, c in zip(factors, codes)], axis=0), default=1.0) if cells else 1.0
-    probability = F.lit(1.0 / max(float(largest), 1e-300))
-    for column, held, factor in zip(COLUMNS, values, factors):
-        table = spark.createDataFrame([(v, float(f)) for v, f in zip(held, factor)], f"{column} string, {column}_factor double")
-        rows = rows.withColumn(f"{column}_value", F.when(F.col(column).isin(named[column]), F.col(column)).otherwise(REST))
-        rows = rows.join(F.broadcast(table.withColumnRenamed(column, f"{column}_value")), f"{column}_value", "left")
-        probability = probability * F.col(f"{column}_factor")
+    small = counted.limit(LOCAL_CELLS + 1).count() <= LOCAL_CELLS
+    cells = (rake_collected if small else rake_stored)(counted, targets or {})
+    largest = cells.agg(F.max("weight")).first()[0] or 1.0
+    rows = rows.join(bounded_broadcast(cells.select(*COLUMNS, "weight")), [*COLUMNS], "left")
+    probability = F.col("weight") / largest
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return rows.select("doc_id", *COLUMNS, "n_tokens", F.least(probability, F.lit(1.0)).alias("probability")).withColumn(
         "kept", draw < F.col("probability"))

@@ -124,11 +124,24 @@ def test_drawn_documents_meet_the_targets(spark, odd_documents, no_documents):
     assert mixing.mix_documents(no_documents).count() == 0
 
 
-def test_values_beyond_the_named_ones_share_a_target(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_VALUES", 3)
-    docs = spark.createDataFrame([(k, "text", "en", f"s{k % 9}", 0, "", "", 0) for k in range(90)], SCHEMA)
+@pytest.mark.parametrize("cells", [50_000, 10])
+def test_every_value_has_its_own_target(spark, monkeypatch, cells):
+    """Many equally large sources are drawn alike, whether the cells are raked in memory or where they are stored."""
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", cells)
+    docs = spark.createDataFrame([(k, "text", "en", f"s{k % 450}", 0, "", "", 0) for k in range(900)], SCHEMA)
     found = mixing.mix_documents(docs).collect()
-    assert len(found) == 90 and {r.source for r in found} == {f"s{k}" for k in range(9)}
+    assert len(found) == 900 and {r.source for r in found} == {f"s{k}" for k in range(450)}
+    assert [r.probability for r in found] == pytest.approx([found[0].probability] * 900)
+
+
+def test_stored_cells_are_raked_like_collected_ones(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"s{a}", f"l{b}", f"t{c}", float(rng.integers(1, 1000))) for a in range(6) for b in range(3) for c in range(2)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens double")
+    wanted = {"lang": {"l0": 0.7, "l1": 0.3}}
+    one, two = ({tuple(r)[:3]: r.weight for r in f(cells, wanted).collect()} for f in (mixing.rake_collected, mixing.rake_stored))
+    assert len(one) == 36 and two == pytest.approx(one, rel=1e-3)
+    assert all((w == 0) == (k[1] == "l2") for k, w in one.items())
 
 
 def test_pipeline_keeps_clean_documents(spark, small):
