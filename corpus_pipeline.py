@@ -35,9 +35,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics meet their target shares of tokens."""
-    drawn = mixing.mix_documents(docs).where("kept").select("doc_id")
-    return docs.join(drawn, "doc_id", "left_semi")
+    """Draw as many tokens as there are, so that sources, languages and topics meet their target shares; some texts repeat."""
+    return mixing.draw_documents(docs, mixing.mix_documents(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 Token totals per cell of source, language and topic are raked: in turn, the
 weights of each column's values are scaled until that column's shares meet their
 targets, and again until all of them do.  A document's weight is the product of
-its three factors.  Scaled so that the largest weight becomes certainty, the
-weights are sampling probabilities that meet all targets in expectation.
+its three factors.  Scaled to a budget of tokens, the weights are the expected
+numbers of copies: a document is drawn as often as the whole part says, and once
+more with the remainder as its probability.  That meets all targets in expectation,
+and a rare value is repeated instead of thinning out all others.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perispark.llm.rows import free_name
 from perispark.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from perispark.session import cut_lineage
 
@@ -111,14 +114,17 @@ def rake_stored(counted: DataFrame, targets: dict[str, dict[str, float]], rounds
 
 
 def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 17,
-                  topic: Column | None = None) -> DataFrame:
-    """One row per document: ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``, ``probability`` and ``kept``.
+                  topic: Column | None = None, budget: float | None = None) -> DataFrame:
+    """One row per document: ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``, ``probability``, ``kept`` and ``copies``.
 
     ``targets`` gives the wanted share of tokens by column and value; a column left
     out gets the flattened shares of the corpus.  Null sources and languages are
     values of their own, named by the empty text.  Tokens are counted as a quarter of
-    the text's characters, one at least.  A document is kept when a hash of its id
-    and ``seed`` falls below its probability, so a rerun keeps the same documents.
+    the text's characters, one at least.  ``budget`` is the number of tokens to draw,
+    repeats included; without one it is what the corpus holds.  ``copies`` says how
+    often a document is drawn, ``kept`` whether it is at all and ``probability`` how
+    likely that was.  A hash of its id and ``seed`` decides about the last copy, so a
+    rerun draws the same documents.
     """
     topic = text_topic(F.coalesce("text", F.lit(""))) if topic is None else topic
     rows = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
@@ -127,9 +133,21 @@ def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | N
     counted = cut_lineage(rows.groupBy(*COLUMNS).agg(F.sum("n_tokens").cast("double").alias("tokens")))
     small = counted.limit(LOCAL_CELLS + 1).count() <= LOCAL_CELLS
     cells = (rake_collected if small else rake_stored)(counted, targets or {})
-    largest = cells.agg(F.max("weight")).first()[0] or 1.0
-    rows = rows.join(bounded_broadcast(cells.select(*COLUMNS, "weight")), [*COLUMNS], "left")
-    probability = F.col("weight") / largest
+    held, weighed = cells.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("weight"))).first()
+    scale = (held if budget is None else budget) / weighed if weighed else 0.0
+    # Rounded, so that a weight of one is not a hair less.
+    expected = cells.select(*COLUMNS, F.round(F.col("weight") * scale, 9).alias("expected"))
+    rows = rows.join(bounded_broadcast(expected), [*COLUMNS], "left")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return rows.select("doc_id", *COLUMNS, "n_tokens", F.least(probability, F.lit(1.0)).alias("probability")).withColumn(
-        "kept", draw < F.col("probability"))
+    whole = F.floor("expected")
+    copies = whole + (draw < F.col("expected") - whole).cast("long")
+    return rows.select("doc_id", *COLUMNS, "n_tokens", F.least("expected", F.lit(1.0)).alias("probability"),
+                       (copies > 0).alias("kept"), copies.alias("copies"))
+
+
+def draw_documents(documents: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The documents with all their columns, each as often as its ``copies`` in ``mixed``."""
+    name = free_name(documents, "copies")
+    copies = mixed.where("kept").groupBy("doc_id").agg(F.max("copies").alias(name))
+    drawn = documents.join(copies, "doc_id").withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), F.col(name))))
+    return drawn.select(*documents.columns)
