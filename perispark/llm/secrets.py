@@ -104,7 +104,7 @@ def fit_randomness(secrets: list[str], plain: list[str], margin: float = 0.5) ->
     counts[0][np.ix_(keys, keys)] += 5.0
     for kind, strings in enumerate((secrets, plain)):
         codes = np.frombuffer("\0".join(strings).encode("ascii"), np.uint8).astype(int)
-        counts[kind] = np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
+        counts[kind] += np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
         counts[kind, 0] = counts[kind, :, 0] = 0
     # After a character seldom seen, each model expects the characters it has met anywhere.
     anywhere = counts.sum(axis=1, keepdims=True) + 0.5
