@@ -2,8 +2,8 @@
 
 The patterns find assignments to secret-like names, access keys and long hex runs.
 Two first-order character models, one of secret values and one of ordinary
-identifiers, are trained on labelled samples: what the patterns find in a sample
-of documents, and that sample's other words.  A string of ``MIN_RANDOM`` or more
+identifiers, are trained on labelled strings: what the patterns find in all
+documents, and the other words of a sample of them.  A string of ``MIN_RANDOM`` or more
 key characters outside the patterns' spans is a secret of kind ``random`` when its
 log-likelihood ratio per character exceeds that of every ordinary identifier seen.
 
@@ -34,7 +34,7 @@ KINDS = ("assign", "access", "hex", "random")
 
 KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_-]{3,}")
-# Documents that the labelled strings are taken from, at most, and strings per class in each.
+# Documents that ordinary identifiers are taken from, at most, and strings per class in each document.
 TRAINING_ROWS = 3000
 STRINGS_PER_TEXT = 200
 
@@ -81,31 +81,43 @@ def ordinary(word: str) -> bool:
     return not any(map(str.isdigit, stem)) and (stem.isupper() or 4 * sum(map(str.isupper, stem)) <= len(stem))
 
 
-def labelled_strings(text: str) -> tuple[list[str], list[str]]:
-    """Secret values that the patterns find in a text, and its ordinary identifiers."""
-    secrets = [m.group(1) for m in ASSIGNED.finditer(text) if m.end(1) - m.start(1) >= MIN_VALUE]
-    secrets += [text[start:end] for start, kind, end in pattern_spans(text) if kind]
-    taken = " ".join(secrets)
+def labelled_secrets(text: str) -> list[str]:
+    """Secret values that the patterns find in a text."""
+    found = [m.group(1) for m in ASSIGNED.finditer(text) if m.end(1) - m.start(1) >= MIN_VALUE]
+    return found + [text[start:end] for start, kind, end in pattern_spans(text) if kind]
+
+
+def ordinary_identifiers(text: str) -> list[str]:
+    """Identifiers of a text that read like words and are not part of a labelled secret."""
+    taken = " ".join(labelled_secrets(text))
     plain = (m.group() for m in IDENTIFIER.finditer(text))
-    return secrets[:STRINGS_PER_TEXT], list(islice((w for w in plain if ordinary(w) and w not in taken), STRINGS_PER_TEXT))
+    return list(islice((w for w in plain if ordinary(w) and w not in taken), STRINGS_PER_TEXT))
+
+
+def pair_counts(strings: list[str]) -> np.ndarray:
+    """How often each character follows each other one within the strings, shape (128, 128)."""
+    codes = np.frombuffer("\0".join(["", *strings]).encode("ascii"), np.uint8).astype(int)
+    counts = np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
+    counts[0] = counts[:, 0] = 0
+    return counts
 
 
-def fit_randomness(secrets: list[str], plain: list[str], margin: float = 0.5) -> RandomnessModel | None:
-    """Fit both character models; None when either class has no sample.
+def fit_randomness(secrets: np.ndarray, plain: list[str], margin: float = 0.5) -> RandomnessModel | None:
+    """Fit both character models; None without any ordinary identifier to compare with.
 
+    ``secrets`` holds the pair counts of labelled secrets, which may all be zero.
     The threshold lies ``margin`` above the highest ratio of an ordinary string of
     ``MIN_RANDOM`` characters, made by joining successive identifiers.
     """
-    if not secrets or not plain:
+    if not plain:
         return None
     counts = np.zeros((2, 128, 128))
-    # Random strings draw on the whole key alphabet, whatever the few samples hold.
+    # Random strings draw on the whole key alphabet, whatever the labelled ones hold: what follows
+    # a character in those weighs no more than the even prior, however many they are.
     keys = [c for c in range(128) if KEY_RUN.fullmatch(chr(c) * MIN_RANDOM)]
-    counts[0][np.ix_(keys, keys)] += 5.0
-    for kind, strings in enumerate((secrets, plain)):
-        codes = np.frombuffer("\0".join(strings).encode("ascii"), np.uint8).astype(int)
-        counts[kind] += np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
-        counts[kind, 0] = counts[kind, :, 0] = 0
+    counts[0][np.ix_(keys, keys)] = 5.0
+    counts[0] += secrets * np.minimum(1.0, 5.0 * len(keys) / np.maximum(secrets.sum(axis=1, keepdims=True), 1))
+    counts[1] = pair_counts(plain)
     # After a character seldom seen, each model expects the characters it has met anywhere.
     anywhere = counts.sum(axis=1, keepdims=True) + 0.5
     counts += 2 * anywhere / anywhere.sum(axis=2, keepdims=True)
@@ -117,16 +129,25 @@ def fit_randomness(secrets: list[str], plain: list[str], margin: float = 0.5) ->
 
 
 def train_randomness(documents: DataFrame, limit: int = TRAINING_ROWS) -> RandomnessModel | None:
-    """Train on the labelled strings of at most about ``limit`` documents."""
-    def make():
+    """Train on the labelled secrets of all documents, and on the identifiers of at most about ``limit`` that hold some."""
+    def count():
+        def handle(batch: pa.RecordBatch) -> dict:
+            found = pair_counts([s for t in texts_of(batch["text"]) for s in labelled_secrets(t)[:STRINGS_PER_TEXT]]).ravel()
+            pairs = np.flatnonzero(found)
+            return {"pair": pa.array(pairs, pa.int64()), "n": pa.array(found[pairs], pa.int64())}
+        return handle
+
+    def name():
         def handle(batch: pa.RecordBatch) -> dict:
-            pairs = [labelled_strings(t) for t in texts_of(batch["text"])]
-            return {"doc_id": batch["doc_id"], "secrets": pa.array([p[0] for p in pairs], pa.list_(pa.string())),
-                    "plain": pa.array([p[1] for p in pairs], pa.list_(pa.string()))}
+            return {"doc_id": batch["doc_id"],
+                    "plain": pa.array([ordinary_identifiers(t) for t in texts_of(batch["text"])], pa.list_(pa.string()))}
         return handle
-    sample = bounded_sample(documents.select("doc_id", "text"), "doc_id", limit)
-    rows = sorted(map_rows(sample, make, "doc_id long, secrets array<string>, plain array<string>").collect())
-    return fit_randomness([s for r in rows for s in r.secrets], [s for r in rows for s in r.plain])
+    secrets = np.zeros(128 * 128)
+    for row in map_rows(documents.select("text"), count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        secrets[row.pair] = row.n
+    wordy = documents.select("doc_id", "text").where(F.col("text").rlike(IDENTIFIER.pattern))
+    rows = sorted(map_rows(bounded_sample(wordy, "doc_id", limit), name, "doc_id long, plain array<string>").collect())
+    return fit_randomness(secrets.reshape(128, 128), [s for r in rows for s in r.plain])
 
 
 def joined_spans(spans: list[tuple[int, int, int]]) -> str:
