@@ -229,12 +229,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The documents whose language can be told, with all their columns; a null ``lang`` is filled in."""
+    """The documents whose language can be told, with all their columns; a null ``lang`` is filled in.
+
+    Without a model, every text that holds a letter is kept, its ``lang`` as it is.
+    """
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
     def found(texts):
+        if sent.value is None:
+            return texts.__class__([None if t and _LETTER.search(t) else UNDETERMINED for t in texts], dtype=object)
         return texts.__class__(predict_languages(sent.value, texts.tolist())[0], dtype=object)
     name = free_name(documents, "found_language")
-    marked = documents.withColumn(name, found.asNondeterministic()("text")).where(F.col(name) != UNDETERMINED)
-    return marked.withColumn("lang", F.coalesce("lang", name)).drop(name)
+    marked = documents.withColumn(name, found.asNondeterministic()("text"))
+    return marked.where(~F.col(name).eqNullSafe(UNDETERMINED)).withColumn("lang", F.coalesce("lang", name)).drop(name)
