@@ -30,6 +30,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # Fewest characters of an assigned value and of an access key.
 MIN_VALUE, MIN_ACCESS, MIN_RANDOM = 12, 18, 16
+# Fewest different characters of a random string without digits; 16 random letters practically always have more.
+MIN_DISTINCT = 8
 KINDS = ("assign", "access", "hex", "random")
 
 KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
@@ -63,13 +65,23 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
+def looks_random(value: str, model: RandomnessModel) -> bool:
+    """Whether the model takes a string of key characters for a secret."""
+    if not any(map(str.isdigit, value)):
+        # Rules of dashes repeat few characters, paths and names join words, and constants are words in capitals.
+        if len(set(value)) < MIN_DISTINCT:
+            return False
+        value = "".join(filter(str.isalpha, value))
+        value = value.lower() if value.isupper() else value
+    return model.scores([value])[0] > model.least
+
+
 def find_secrets(text: str, model: RandomnessModel | None) -> tuple[list, list]:
     """The pattern spans, and those with the model's added, each as (start, kind number, end)."""
     base = pattern_spans(text)
     added = []
     for m in KEY_RUN.finditer(text) if model else ():
-        value = m.group()
-        if (not value.isalpha() and any(map(str.isdigit, value)) and model.scores([value])[0] > model.least
+        if (looks_random(m.group(), model)
                 and not any(start < m.end() and m.start() < end for start, _, end in base)):
             added.append((m.start(), 3, m.end()))
     return base, sorted(base + added)
