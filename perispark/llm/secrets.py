@@ -95,8 +95,7 @@ def ordinary(word: str) -> bool:
 
 def labelled_secrets(text: str) -> list[str]:
     """Secret values that the patterns find in a text."""
-    found = [m.group(1) for m in ASSIGNED.finditer(text) if m.end(1) - m.start(1) >= MIN_VALUE]
-    return found + [text[start:end] for start, kind, end in pattern_spans(text) if kind]
+    return [text[start:end] if kind else ASSIGNED.match(text, start).group(1) for start, kind, end in pattern_spans(text)]
 
 
 def ordinary_identifiers(text: str) -> list[str]:
