@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perispark.llm.rows import bounded_sample, free_name, held_out, map_rows
+from perispark.llm.rows import free_name, held_out, map_rows, sample_per_value
 
 WINDOW = 64
 HIDDEN = 6
@@ -205,9 +205,10 @@ def fit_languages(texts: list[str], langs: list[str], per_text: int = 12, seed:
 
 
 def train_languages(documents: DataFrame, limit: int = TRAINING_ROWS) -> LanguageModel | None:
-    """Fit on at most about ``limit`` documents with a language, outside the held-out fifth."""
-    known = documents.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
-    rows = bounded_sample(known, "doc_id", limit).collect()
+    """Fit on about ``limit`` documents outside the held-out fifth, with some of every language that they name."""
+    known = documents.select("doc_id", "text", "lang").where(
+        F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}"))
+    rows = sample_per_value(known, "doc_id", "lang", limit).collect()
     rows.sort(key=lambda r: (r.doc_id, r.text or "", r.lang))
     return fit_languages([r.text for r in rows], [r.lang for r in rows])
 

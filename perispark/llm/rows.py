@@ -45,6 +45,19 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < cut)
 
 
+def sample_per_value(rows: DataFrame, key: str, column: str, limit: int, least: int = 20) -> DataFrame:
+    """About ``limit`` rows in equal shares for the values of ``column``; a value with fewer rows gives them all.
+
+    A share is ``least`` rows or more, so that with many values none goes missing.
+    """
+    counts = rows.groupBy(column).agg(F.count("*").alias("n")).collect()
+    share = max(limit // max(len(counts), 1), least)
+    name = free_name(rows, "part")
+    parts = rows.sparkSession.createDataFrame([(r[column], min(1.0, share / r.n)) for r in counts], f"{column} string, {name} double")
+    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return rows.join(F.broadcast(parts), column).where(place < F.col(name)).select(*rows.columns)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, made longer until no column of ``df`` has it in any letter case."""
     taken = {c.lower() for c in df.columns}
