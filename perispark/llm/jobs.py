@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perispark.llm import archives, language, mixing, near, pieces, quality, rules, search, secrets, shards
+from perispark.llm import (archives, divergence, language, licenses, mixing, near, pieces, quality, ranking, rules, search,
+                           secrets, shards)
 from perispark.session import work_dir
 from perispark.sources.tables import read_table
 
@@ -71,3 +72,18 @@ def rule_verdicts(spark: SparkSession, folder: str, version: int = max(rules.POL
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probability of every document for balanced sources, languages and topics, and whether it is drawn."""
     return mixing.mix_documents(read_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's word use departs from that of the other sources of its language, and by which terms."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """The ``k`` documents that fit each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"), k)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names, by notice phrase and identifier tag, and how much they ask for."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
