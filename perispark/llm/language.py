@@ -10,7 +10,6 @@ windows of a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,10 @@ UNDETERMINED = "und"
 # Windows that go through the network together.
 LANES = 8192
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter of any script; fractions, superscripts and Roman numerals are none."""
+    return any(map(str.isalpha, text or ""))
 
 
 @dataclass
@@ -181,7 +183,7 @@ def document_odds(model: LanguageModel, texts: list[str]) -> np.ndarray:
 def predict_languages(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[str], list[float]]:
     """The likeliest language and its probability; ``und`` and 0 for texts without a letter or without a model."""
     names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-    known = [i for i, t in enumerate(texts) if t and model is not None and _LETTER.search(t)]
+    known = [i for i, t in enumerate(texts) if model is not None and has_letter(t)]
     if known:
         odds = document_odds(model, [texts[i] for i in known])
         for i, row in zip(known, odds):
@@ -192,7 +194,7 @@ def predict_languages(model: LanguageModel | None, texts: list[str | None]) -> t
 def fit_languages(texts: list[str], langs: list[str], per_text: int = 12, seed: int = 3) -> LanguageModel | None:
     """Train on up to ``per_text`` windows of each labelled text; None without any labelled text holding a letter."""
     rng, windows, targets = np.random.default_rng(seed), [], []
-    pairs = [(t, lang) for t, lang in zip(texts, langs) if t and _LETTER.search(t)]
+    pairs = [(t, lang) for t, lang in zip(texts, langs) if has_letter(t)]
     languages = sorted({lang for _, lang in pairs})
     if not languages:
         return None
@@ -239,7 +241,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel | None) -> DataFr
     @F.pandas_udf("string")
     def found(texts):
         if sent.value is None:
-            return texts.__class__([None if t and _LETTER.search(t) else UNDETERMINED for t in texts], dtype=object)
+            return texts.__class__([None if has_letter(t) else UNDETERMINED for t in texts], dtype=object)
         return texts.__class__(predict_languages(sent.value, texts.tolist())[0], dtype=object)
     name = free_name(documents, "found_language")
     marked = documents.withColumn(name, found.asNondeterministic()("text"))

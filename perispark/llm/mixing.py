@@ -11,6 +11,8 @@ and a rare value is repeated instead of thinning out all others.
 
 from __future__ import annotations
 
+from warnings import warn
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ COLUMNS = ("source", "lang", "topic")
 LOCAL_CELLS = 50_000
 # Shares follow the token totals to this power: 1 keeps them, 0 makes them equal.
 FLATTEN = 0.9
+# Raking ends when no cell's weight moves by this share any more, or after so many rounds.
+CLOSE, ROUNDS = 1e-5, 200
+UNSETTLED = f"the targets contradict each other: shares still moved after {ROUNDS} rounds"
 
 
 def text_topic(text: Column) -> Column:
@@ -38,8 +43,7 @@ def flattened_targets(totals: dict[str, float], power: float = FLATTEN) -> dict[
     return {k: v / sum(raised.values()) for k, v in raised.items()}
 
 
-def rake(cells: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], rounds: int = 500,
-         close: float = 1e-6) -> list[np.ndarray]:
+def rake(cells: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray]) -> list[np.ndarray]:
     """One factor per value of each column, such that every column's weighted shares meet its targets.
 
     ``cells`` holds token totals and ``codes`` each cell's value number per column.
@@ -48,7 +52,7 @@ def rake(cells: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
     """
     factors = [np.ones(len(t)) for t in targets]
     total = cells.sum()
-    for _ in range(rounds):
+    for _ in range(ROUNDS):
         moved = np.ones(len(cells))
         for k, target in enumerate(targets):
             weight = cells * np.prod([f[c] for f, c in zip(factors, codes)], axis=0)
@@ -56,8 +60,10 @@ def rake(cells: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
             change = np.where(held > 0, target * total / np.maximum(held, 1e-300), 1.0)
             factors[k] *= change
             moved *= change[codes[k]]
-        if np.abs(moved - 1).max(initial=0) < close:
+        if np.abs(moved - 1).max(initial=0) < CLOSE:
             break
+    else:
+        warn(UNSETTLED)
     return factors
 
 
@@ -77,8 +83,7 @@ def rake_collected(counted: DataFrame, targets: dict[str, dict[str, float]]) ->
                                                 ", ".join(f"{c} string" for c in COLUMNS) + ", tokens double, weight double")
 
 
-def rake_stored(counted: DataFrame, targets: dict[str, dict[str, float]], rounds: int = 100,
-                close: float = 1e-4) -> DataFrame:
+def rake_stored(counted: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
     """The cells with their ``weight``, raked by ``rake``'s steps on tables: one of factors per column, with a row per value."""
     spark, total = counted.sparkSession, counted.agg(F.sum("tokens")).first()[0]
     tables, few = {}, {}
@@ -102,14 +107,16 @@ def rake_stored(counted: DataFrame, targets: dict[str, dict[str, float]], rounds
             table = table.select(column, F.col(name).alias(f"{column}_{name}"))
             found, weight = found.join(F.broadcast(table) if few[column] else table, column), weight * F.col(f"{column}_{name}")
         return found.select(*COLUMNS, "tokens", weight.alias("weight"))
-    for _ in range(rounds):
+    for _ in range(ROUNDS):
         for column in COLUMNS:
             held = product("factor").groupBy(column).agg(F.sum(F.col("tokens") * F.col("weight")).alias("held"))
             change = F.when(F.col("held") > 0, F.col("share") * total / F.col("held")).otherwise(1.0)
             tables[column] = cut_lineage(tables[column].join(held, column).select(
                 column, "share", (F.col("factor") * change).alias("factor"), change.alias("change")))
-        if product("change").agg(F.max(F.abs(F.col("weight") - 1))).first()[0] < close:
+        if product("change").agg(F.max(F.abs(F.col("weight") - 1))).first()[0] < CLOSE:
             break
+    else:
+        warn(UNSETTLED)
     return cut_lineage(product("factor"))
 
 

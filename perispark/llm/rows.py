@@ -32,6 +32,11 @@ def held_out(doc_id) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def sample_place(key: str) -> Column:
+    """A place from 0 to 1 by the hash of ``key``, fine enough for samples of any table; a share's sample lies below it."""
+    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 52)) / F.lit(float(1 << 52))
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """About ``limit`` rows chosen by a hash of ``key``; all rows when there are fewer.
 
@@ -39,10 +44,7 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     or a rerun sees the same sample.
     """
     total = rows.select(key).count()
-    if total <= limit:
-        return rows
-    cut = int(limit / total * 1_000_000)
-    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < cut)
+    return rows if total <= limit else rows.where(sample_place(key) < limit / total)
 
 
 def sample_per_value(rows: DataFrame, key: str, column: str, limit: int, least: int = 20) -> DataFrame:
@@ -54,8 +56,7 @@ def sample_per_value(rows: DataFrame, key: str, column: str, limit: int, least:
     share = max(limit // max(len(counts), 1), least)
     name = free_name(rows, "part")
     parts = rows.sparkSession.createDataFrame([(r[column], min(1.0, share / r.n)) for r in counts], f"{column} string, {name} double")
-    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return rows.join(F.broadcast(parts), column).where(place < F.col(name)).select(*rows.columns)
+    return rows.join(F.broadcast(parts), column).where(sample_place(key) < F.col(name)).select(*rows.columns)
 
 
 def free_name(df: DataFrame, name: str) -> str:

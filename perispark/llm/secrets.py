@@ -15,7 +15,8 @@ from __future__ import annotations
 import hashlib
 import re
 from dataclasses import dataclass
-from itertools import islice
+from heapq import nsmallest
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ KINDS = ("assign", "access", "hex", "random")
 
 KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_-]{3,}")
-# Documents that ordinary identifiers are taken from, at most, and strings per class in each document.
+# Documents that ordinary identifiers are taken from, at most, and how many of each.
 TRAINING_ROWS = 3000
 STRINGS_PER_TEXT = 200
 
@@ -99,10 +100,11 @@ def labelled_secrets(text: str) -> list[str]:
 
 
 def ordinary_identifiers(text: str) -> list[str]:
-    """Identifiers of a text that read like words and are not part of a labelled secret."""
+    """Identifiers that read like words and are not part of a labelled secret, drawn from all over the text."""
+    plain = [w for w in IDENTIFIER.findall(text) if ordinary(w)]
+    drawn = sorted(nsmallest(STRINGS_PER_TEXT, range(len(plain)), key=lambda k: crc32(b"%d" % k)))
     taken = " ".join(labelled_secrets(text))
-    plain = (m.group() for m in IDENTIFIER.finditer(text))
-    return list(islice((w for w in plain if ordinary(w) and w not in taken), STRINGS_PER_TEXT))
+    return [plain[k] for k in drawn if plain[k] not in taken]
 
 
 def pair_counts(strings: list[str]) -> np.ndarray:
@@ -143,7 +145,7 @@ def train_randomness(documents: DataFrame, limit: int = TRAINING_ROWS) -> Random
     """Train on the labelled secrets of all documents, and on the identifiers of at most about ``limit`` that hold some."""
     def count():
         def handle(batch: pa.RecordBatch) -> dict:
-            found = pair_counts([s for t in texts_of(batch["text"]) for s in labelled_secrets(t)[:STRINGS_PER_TEXT]]).ravel()
+            found = pair_counts([s for t in texts_of(batch["text"]) for s in labelled_secrets(t)]).ravel()
             pairs = np.flatnonzero(found)
             return {"pair": pa.array(pairs, pa.int64()), "n": pa.array(found[pairs], pa.int64())}
         return handle
