@@ -5,22 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perispark.functions import codes
 from perispark.functions.text import (base_name, encode_base64, patient_placeholder,
-                                      strip_fhir_prefix as strip_prefix, with_extension)
+                                      strip_fhir_prefix as strip_prefix)
 from perispark.jobs.common import DEFAULT_AS_OF, Tables, accepted, online
 from perispark.jobs.registry import new_patient_ids
 from perispark.operators import delivery, images, render
-from perispark.operators.pair import latest_paths
 from perispark.operators.registry import latest_responses
-from perispark.operators.route import ARCHIVE, ERROR, OUTGOING
+from perispark.operators.route import ARCHIVE, OUTGOING
+from perispark.plans.moves import DEFAULT_ARCHIVE_DIR, DEFAULT_ERROR_DIR, DEFAULT_OUTGOING_DIR, moves_of
 from perispark.session import cut_lineage, work_dir
 
-# Default destination folders of routed files.
-DEFAULT_ARCHIVE_DIR = "/srv/vf/archive"
-DEFAULT_ERROR_DIR = "/srv/vf/error"
-DEFAULT_OUTGOING_DIR = "/srv/vf/outgoing"
-
 
 def decode_scans(spark: SparkSession, folder: str) -> DataFrame:
     """The pixel grid of every scan version."""
@@ -139,37 +133,6 @@ def file_moves(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, archive_di
                     outgoing_dir).drop("version")
 
 
-def moves_of(routed: DataFrame, images: DataFrame, archive_dir: str = DEFAULT_ARCHIVE_DIR,
-             error_dir: str = DEFAULT_ERROR_DIR, outgoing_dir: str = DEFAULT_OUTGOING_DIR) -> DataFrame:
-    """The file moves ``src, kind, version, route, dst`` that carry out the exams' routes.
-
-    Each source moves once, with the route of the latest exam (by mtime) that
-    claims it; rejects without a paired image take their sibling scan along.
-    The routed exams flow through one pass: every exam emits its export and
-    its image as two rows, which one aggregation reduces per source.
-    """
-    siblings = latest_paths(images).select(
-        F.col("dir").alias("_sdir"), F.col("file_name").alias("_sname"), F.col("image_path").alias("sibling_path"))
-    wants_sibling = ((F.array_contains("errors", codes.MALFORMED_XML) | F.array_contains("errors", codes.MISSING_IMAGE))
-                     & F.col("image_path").isNull())
-    with_sibling = routed.join(
-        siblings, (routed["dir"] == siblings["_sdir"])
-        & (with_extension(routed["file_name"], ".tif") == siblings["_sname"]) & wants_sibling, "left")
-    image = F.coalesce(F.col("image_path"), F.col("sibling_path"))
-    moves = with_sibling.select(
-        "mtime", "path", "route",
-        F.explode(F.array(F.struct(F.col("path").alias("src"), F.lit("xml").alias("kind")),
-                          F.struct(image.alias("src"), F.lit("image").alias("kind")))).alias("m"))
-    latest = (moves.filter(F.col("m.src").isNotNull())
-              .groupBy(F.col("m.src").alias("src"), F.col("m.kind").alias("kind"))
-              .agg(F.max(F.struct("mtime", "path", "route")).alias("_last")))
-    route_dir = (F.when(F.col("route") == ARCHIVE, F.lit(archive_dir.rstrip("/")))
-                 .when(F.col("route") == ERROR, F.lit(error_dir.rstrip("/")))
-                 .otherwise(F.lit(outgoing_dir.rstrip("/"))))
-    return (latest.select("src", "kind", F.col("_last.mtime").alias("version"), F.col("_last.route").alias("route"))
-            .withColumn("dst", F.concat(route_dir, F.lit("/"), F.regexp_extract("src", r"[^/]*\z", 0))))
-
-
 def deliver_measurements(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, transport=None) -> DataFrame:
     """Send every rendered measurement and keep the response of each.
 

@@ -70,12 +70,14 @@ def export_files(exports: DataFrame) -> DataFrame:
     return exports.filter(has_xml_extension(F.col("file_name")))
 
 
-def probe_exports(exports: DataFrame, spec: XmlSpec = EXAM_SPEC) -> DataFrame:
+def probe_exports(exports: DataFrame, spec: XmlSpec = EXAM_SPEC, spread: bool = True) -> DataFrame:
     """Parse every export once: one row per ``(path, mtime)`` with the probe struct ``x``.
 
-    The input needs ``path, dir, file_name, mtime, content``.
+    The input needs ``path, dir, file_name, mtime, content``.  Rows that a shuffle has
+    dealt out already need no ``spread``.
     """
-    probed = spread_for_tasks(export_files(exports)).select(
+    files = export_files(exports)
+    probed = (spread_for_tasks(files) if spread else files).select(
         "path", "mtime", "dir", "file_name", probe_xml(spec, "content").alias("x"))
     return probed.dropDuplicates(["path", "mtime"])
 

@@ -25,15 +25,16 @@ def add_code(errors: Column, code: int) -> Column:
     return F.array_sort(F.array_distinct(F.array_append(errors, F.lit(code))))
 
 
-def latest_images(images: DataFrame) -> DataFrame:
+def latest_images(images: DataFrame, spread: bool = True) -> DataFrame:
     """Per ``(dir, file_name)`` the latest listed image and whether it decodes.
 
     The decode check runs in the map stage next to the bytes, and the reduction
     is a partially aggregated ``max`` over a small struct, so repeated listings
-    collapse before the shuffle and no pixels cross the network.
+    collapse before the shuffle and no pixels cross the network.  Rows that a shuffle
+    has dealt out already need no ``spread``.
     """
-    checked = spread_for_tasks(images).select("dir", "file_name", "mtime", "path",
-                            tiff_decodable.asNondeterministic()(F.col("content")).alias("decodable"))
+    checked = (spread_for_tasks(images) if spread else images).select(
+        "dir", "file_name", "mtime", "path", tiff_decodable.asNondeterministic()(F.col("content")).alias("decodable"))
     return (checked.groupBy("dir", "file_name")
             .agg(F.max(F.struct("mtime", "path", "decodable")).alias("img"))
             .select("dir", "file_name", F.col("img.mtime").alias("image_mtime"),
