@@ -12,6 +12,7 @@ from perispark.functions.text import (base_name, encode_base64, eye_from_filenam
 from perispark.jobs.common import Tables, exams, listed_exports, probed
 from perispark.operators import analytics, extract
 from perispark.operators.audit import duplicate_of
+from perispark.sources.versions import one_per_version
 
 EXAM_COLUMNS = ["path", "mtime", "dir", "file_name", "parsed", "dialect", *extract.EXAM_FIELDS, "errors"]
 
@@ -126,16 +127,16 @@ def derived_file_names(spark: SparkSession, folder: str) -> DataFrame:
 def encode_attachments(spark: SparkSession, folder: str) -> DataFrame:
     """Base64 text of every scan and export file version, on one line."""
     t = Tables(spark, folder)
-    images = file_versions(t.images.select("path", "mtime", "content")).select(
+    images = one_per_version(t.images).select(
         F.lit("image").alias("kind"), "path", "mtime", encode_base64(F.col("content")).alias("encoded"))
-    exports = file_versions(listed_exports(spark, folder).select("path", "mtime", "content")).select(
+    exports = one_per_version(listed_exports(spark, folder)).select(
         F.lit("export").alias("kind"), "path", "mtime", encode_base64(F.col("content")).alias("encoded"))
     return images.unionByName(exports)
 
 
 def compact_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export file versions with their bytes and the UTC day of their mtime."""
-    return file_versions(listed_exports(spark, folder)).select(
+    return one_per_version(listed_exports(spark, folder)).select(
         "path", "mtime", utc_day(F.col("mtime")).alias("day"), "dir", "file_name", "content")
 
 

@@ -14,6 +14,7 @@ from perispark.operators.registry import latest_responses
 from perispark.operators.route import ARCHIVE, OUTGOING
 from perispark.plans.moves import DEFAULT_ARCHIVE_DIR, DEFAULT_ERROR_DIR, DEFAULT_OUTGOING_DIR, moves_of
 from perispark.session import cut_lineage, work_dir
+from perispark.sources.versions import one_per_version
 
 
 def decode_scans(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +71,8 @@ def measurements(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, include_
                  eye=None) -> DataFrame:
     rows = online_with_renditions(spark, folder, ARCHIVE, as_of)
     if include_source:
-        source = Tables(spark, folder).exports.select("path", "mtime", F.col("content").alias("_source"))
-        rows = rows.join(source.dropDuplicates(["path", "mtime"]), ["path", "mtime"], "left")
+        source = one_per_version(Tables(spark, folder).exports, rows).select("path", "mtime", F.col("content").alias("_source"))
+        rows = rows.join(source, ["path", "mtime"], "left")
     message = render.measurement_message(F.col("registry_id"), F.col("full_gif"), F.col("thumb_gif"),
                                          F.col("_source") if include_source else None, eye)
     return rows.select("path", "mtime", "file_name", F.col("registry_id").alias("patient_ref"),

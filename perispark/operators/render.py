@@ -1,8 +1,8 @@
 """Measurement messages, media and diagnostic report resources, and image renditions.
 
 Messages are built with ``concat`` of XML-escaped values inside whole-stage
-code generation.  Scans are joined to the exams that claim them by path and
-mtime, and decoded and re-encoded there in one Arrow-batched pandas UDF.
+code generation.  Scans that an exam claims by path and mtime are decoded and
+re-encoded where they are read, in one Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from perispark.functions.gif import crop, encode_gif, fit_size, resize_bilinear
 from perispark.functions.text import encode_base64, extension, xml_escape
 from perispark.functions.tiff import read_tiff
+from perispark.session import cut_lineage
+from perispark.sources.versions import one_per_version
 
 MEASUREMENT_ROOT = "MeasurementVisualFieldHumphrey"
 MEDIA_SUBJECT = "media/med-1"
@@ -82,15 +84,15 @@ def renditions(content: Column, geometry=DEFAULT_CROP, box=DEFAULT_BOX) -> Colum
 def with_renditions(exams: DataFrame, images: DataFrame, geometry=DEFAULT_CROP, box=DEFAULT_BOX) -> DataFrame:
     """``exams`` with the renditions of their paired image (``image_path, image_mtime``) attached.
 
-    The scan bytes meet the exams in one join, are rendered next to the join
-    and dropped, so the exams flow through once; a listing copy of a scan is
-    dropped on the join key before rendering.  Exams without a paired scan get
-    null renditions.
+    The exams, which carry no file bytes, are stored first, since they say which scans
+    are read at all.  Those are rendered where they are read, each once, and only the
+    renditions meet the exams.  Exams without a paired scan get null renditions.
     """
-    scans = images.select(F.col("path").alias("image_path"), F.col("mtime").alias("image_mtime"), "content")
-    scans = scans.dropDuplicates(["image_path", "image_mtime"])
-    joined = exams.join(scans, ["image_path", "image_mtime"], "left")
-    rendered = joined.withColumn("_r", renditions(F.col("content"), geometry, box)).drop("content")
+    exams = cut_lineage(exams)
+    claimed = exams.where("image_path IS NOT NULL").select(F.col("image_path").alias("path"), F.col("image_mtime").alias("mtime"))
+    scans = one_per_version(images, claimed, spread=True).select(
+        F.col("path").alias("image_path"), F.col("mtime").alias("image_mtime"), renditions(F.col("content"), geometry, box).alias("_r"))
+    rendered = exams.join(scans, ["image_path", "image_mtime"], "left")
     return rendered.select(*[c for c in rendered.columns if c != "_r"],
                            *[F.col("_r")[f.name].alias(f.name) for f in RENDITIONS.fields if f.name != "decodable"])
 
@@ -146,7 +148,7 @@ def content_type(file_name: Column) -> Column:
 
 def render_media(images: DataFrame) -> DataFrame:
     """Each scan as a media resource: subject, MIME type, title and base64 data."""
-    return (images.dropDuplicates(["path", "mtime"])
+    return (one_per_version(images)
             .select("path", "mtime", F.lit(MEDIA_SUBJECT).alias("subject"),
                     content_type(F.col("file_name")).alias("content_type"),
                     F.col("file_name").alias("title"), encode_base64(F.col("content")).alias("data")))
