@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from perispark.functions import codes
 from perispark.functions.text import pad_patient_id
 from perispark.jobs.common import DEFAULT_AS_OF, Tables, online, paired, registry
-from perispark.operators import analytics
+from perispark.operators import analytics, extract
 from perispark.operators import registry as reg
 from perispark.operators.extract import CZM, HFA
-from perispark.operators.joins import salted_lookup
 from perispark.operators.route import OUTGOING
-from perispark.plans.intake import routes_at_arrival
+from perispark.plans.intake import online_routes, routes_at_arrival
+from perispark.session import cut_lineage
 
 
 def patient_registry(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -55,15 +55,24 @@ def online_intake_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
 
 def check_demographics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Code 16 when the registry birth date differs, else 15 when the surname does."""
-    answers = reg.patient_demographics(registry(spark, folder, as_of, with_body=True)).select(
-        F.col("identifier").alias("_ident"), "family_name", "birth_date")
-    exams = paired(spark, folder).filter(F.col("has_image") & F.col("dialect").isin(CZM, HFA))
-    joined = salted_lookup(exams, answers, ["patient_id"], ["_ident"], ["path", "mtime"], "inner")
-    code = (F.when(F.col("birth_date").isNotNull() & ~F.col("birth_date").eqNullSafe(F.col("dob")),
-                   F.lit(codes.DOB_DIFFERS))
-            .when(F.col("family_name").isNotNull() & ~F.col("family_name").eqNullSafe(F.col("last_name")),
-                  F.lit(codes.SURNAME_DIFFERS)))
-    return joined.select("path", "mtime", code.alias("code"))
+    return reg.check_demographics(paired(spark, folder), registry(spark, folder, as_of, with_body=True))
+
+
+def preview_settings(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, pattern: str = "[0-9]{7,10}",
+                     demographics: bool = True) -> DataFrame:
+    """Exams that another identifier pattern, or the demographic check, would treat differently in the online run.
+
+    Both results come from one reading of the exports; nothing is stored, moved or sent.
+    """
+    now, answers = cut_lineage(paired(spark, folder)), cut_lineage(registry(spark, folder, as_of, with_body=True))
+    then = extract.recheck_identifier(now, pattern)
+
+    def result(exams: DataFrame, name: str, check: bool) -> DataFrame:
+        routed = online_routes(exams, answers, as_of, reg.check_demographics(exams, answers) if check else None)
+        return routed.select("path", "mtime", F.col("errors").alias(f"{name}_errors"), F.col("route").alias(f"{name}_route"))
+    both = result(now, "old", False).join(result(then, "new", demographics), ["path", "mtime"])
+    changed = (F.col("old_errors") != F.col("new_errors")) | (F.col("old_route") != F.col("new_route"))
+    return both.where(changed).select("path", "mtime", "old_errors", "new_errors", "old_route", "new_route")
 
 
 def registry_lookup_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,6 +142,12 @@ def identifier_error(patient_id: Column, pattern: str = codes.DEFAULT_ID_PATTERN
     return F.when(~is_blank(patient_id) & ~whole_match(patient_id, pattern), F.lit(codes.BAD_PATIENT_ID))
 
 
+def recheck_identifier(exams: DataFrame, pattern: str) -> DataFrame:
+    """The exams with code 14 given by ``pattern`` instead of the pattern they were read with."""
+    others = F.array_remove("errors", codes.BAD_PATIENT_ID)
+    return exams.withColumn("errors", F.array_sort(F.array_compact(F.array_append(others, identifier_error(F.col("patient_id"), pattern)))))
+
+
 def collect_errors(candidates: list[Column]) -> Column:
     """Every failed rule as an ascending set of codes."""
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*candidates))))

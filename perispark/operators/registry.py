@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perispark.functions import codes
 from perispark.functions.text import pad_patient_id, utc_timestamp
 from perispark.functions.xmlprobe import XmlSpec, probe_xml
 from perispark.operators.extract import CZM, HFA
@@ -116,6 +117,17 @@ def match_patients(paired: DataFrame, registry: DataFrame) -> DataFrame:
             .drop("_known", "_rid", "_status"))
 
 
+def check_demographics(paired: DataFrame, registry_with_body: DataFrame) -> DataFrame:
+    """``path, mtime, code`` of exams with a known patient: 16 when the birth date differs, else 15 when the surname does."""
+    answers = patient_demographics(registry_with_body).select(F.col("identifier").alias("_ident"), "family_name", "birth_date")
+    exams = paired.filter(F.col("has_image") & F.col("dialect").isin(CZM, HFA))
+    joined = salted_lookup(exams, answers, ["patient_id"], ["_ident"], ["path", "mtime"], "inner")
+    code = (F.when(F.col("birth_date").isNotNull() & ~F.col("birth_date").eqNullSafe(F.col("dob")), F.lit(codes.DOB_DIFFERS))
+            .when(F.col("family_name").isNotNull() & ~F.col("family_name").eqNullSafe(F.col("last_name")),
+                  F.lit(codes.SURNAME_DIFFERS)))
+    return joined.select("path", "mtime", code.alias("code"))
+
+
 def parse_outcome(comms: DataFrame) -> DataFrame:
     """The first issue's details of an OperationOutcome answer to a created message."""
     parsed = comms.select("id", "field_report_id", "return_code",

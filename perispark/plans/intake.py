@@ -46,13 +46,19 @@ def offline_routes(paired: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def online_routes(paired: DataFrame, registry: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def online_routes(paired: DataFrame, registry: DataFrame, as_of=DEFAULT_AS_OF, checked: DataFrame | None = None) -> DataFrame:
     """Online run: match patients, then route; parked exams carry code 13.
 
     Rows stopped by a blocking error (malformed, unknown dialect, no image) are
     never looked up, so their ``known`` is null.  ``lookup_status`` is the HTTP
-    status of the registry answer used, null when there was none.
+    status of the registry answer used, null when there was none.  ``checked`` may hold
+    a further code per exam, as the demographic check gives, which also stops an exam.
     """
+    if checked is not None:
+        given = checked.where("code IS NOT NULL").select("path", "mtime", F.col("code").alias("_code"))
+        paired = paired.join(given, ["path", "mtime"], "left").withColumn(
+            "errors", F.when(F.col("_code").isNull(), F.col("errors")).otherwise(
+                F.array_sort(F.array_distinct(F.array_append("errors", F.col("_code")))))).drop("_code")
     joined = match_registry(paired, registry)
     looked_up = F.col("has_image")
     known = F.when(looked_up, F.coalesce(F.col("_known"), F.lit(False)))
