@@ -103,8 +103,11 @@ def utc_timestamp(value) -> Column:
     instant is computed here and passed as microseconds since the epoch.  A
     Column is returned unchanged.
     """
-    if isinstance(value, Column):
-        return value
+    return value if isinstance(value, Column) else F.timestamp_micros(F.lit(utc_micros(value)).cast("long"))
+
+
+def utc_micros(value) -> int:
+    """Microseconds since the epoch of a string, date or datetime, read as UTC where it names no zone."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.strip().replace("Z", "+00:00"))
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
@@ -112,5 +115,4 @@ def utc_timestamp(value) -> Column:
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
