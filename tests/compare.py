@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("exports", "images", "patient_feeds", "field_report", "field_error_report", "comms_log",
-          "exam_deliveries", "parked_files", "directories", "fault_codes")
+          "exam_deliveries", "parked_files", "directories", "fault_codes", "documents", "benchmark")
 
 
 def norm(v):
