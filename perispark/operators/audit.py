@@ -8,7 +8,7 @@ never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,6 +147,11 @@ REPORT_COLUMNS = ["report_time", "parsed", "file_name", "file_reference", "study
                   "directory_id"]
 
 
+def version_id() -> Column:
+    """A SHA-256 of ``path`` and ``mtime``, which names one version of a file."""
+    return F.sha2(F.concat_ws("\u0000", F.col("path"), F.unix_micros("mtime").cast("string")), 256)
+
+
 def report_rows(routed: DataFrame, directories: DataFrame) -> DataFrame:
     """The audit store's report row of each routed exam, with a stable content-derived id.
 
@@ -155,8 +160,7 @@ def report_rows(routed: DataFrame, directories: DataFrame) -> DataFrame:
     """
     dirs = directories.groupBy(F.col("dir_path").alias("_dir")).agg(F.min("id").alias("directory_id"))
     joined = routed.join(bounded_broadcast(dirs), routed["dir"] == F.col("_dir"), "left").drop("_dir")
-    report_id = F.sha2(F.concat_ws("\u0000", F.col("path"), F.unix_micros("mtime").cast("string")), 256)
-    return joined.select("*", report_id.alias("report_id"), F.lit(None).cast("string").alias("gender"))
+    return joined.select("*", version_id().alias("report_id"), F.lit(None).cast("string").alias("gender"))
 
 
 # The stored report row: an id, the audit columns, and the file version it came from.

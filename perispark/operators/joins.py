@@ -45,6 +45,17 @@ def salted_lookup(left: DataFrame, right: DataFrame, left_keys: list[str], right
     return salted_left.join(salted_right, cond, how).drop(salted_left["_salt"]).drop(salted_right["_salt"])
 
 
+def checked_lookup(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
+                   salt_from: list[str], how: str = "left") -> DataFrame:
+    """:func:`salted_lookup` that leaves ``left`` in place while ``right`` is small enough to broadcast.
+
+    ``right`` is counted up to the limit first, so give a stored one.
+    """
+    small = right.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    return salted_lookup(left, F.broadcast(right) if small else right, left_keys, right_keys, salt_from, how,
+                         1 if small else DEFAULT_SALTS)
+
+
 def spread_for_tasks(df: DataFrame) -> DataFrame:
     """``df`` spread round-robin over the cluster's task slots when its scan gives fewer splits.
 

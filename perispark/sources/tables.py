@@ -18,9 +18,11 @@ EXAM_DELIVERIES = "exam_deliveries"
 PARKED_FILES = "parked_files"
 DIRECTORIES = "directories"
 FAULT_CODES = "fault_codes"
+STORED_MESSAGES = "stored_messages"
+PRINTOUTS = "printouts"
 
 ALL_TABLES = (EXPORTS, IMAGES, PATIENT_FEEDS, FIELD_REPORT, FIELD_ERROR_REPORT,
-              COMMS_LOG, EXAM_DELIVERIES, PARKED_FILES, DIRECTORIES, FAULT_CODES)
+              COMMS_LOG, EXAM_DELIVERIES, PARKED_FILES, DIRECTORIES, FAULT_CODES, STORED_MESSAGES, PRINTOUTS)
 
 
 def table_path(folder: str, name: str) -> str:
