@@ -1,4 +1,4 @@
-"""Baseline TIFF reading with NumPy: uncompressed strips, 8 bits per sample."""
+"""Baseline TIFF reading: strips of 8 bits per sample, uncompressed or packed with PackBits."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ _FORMATS = {1: "B", 3: "H", 4: "I"}
 WIDTH, HEIGHT, BITS, COMPRESSION, PHOTOMETRIC = 256, 257, 258, 259, 262
 STRIP_OFFSETS, SAMPLES, ROWS_PER_STRIP, STRIP_COUNTS, PLANAR = 273, 277, 278, 279, 284
 
+# Values of the compression tag.
+UNCOMPRESSED, PACK_BITS = 1, 32773
+
 
 def is_tiff_signature(data: bytes) -> bool:
     return data[:4] in (b"II*\x00", b"MM\x00*")
@@ -44,8 +47,30 @@ def _tags(data: bytes) -> dict[int, tuple]:
     return tags
 
 
-def _layout(data: bytes) -> tuple[int, int, int, list[tuple[int, int]]] | None:
-    """``(width, height, channels, strips)`` of a baseline 8-bit uncompressed TIFF whose strips lie in the file."""
+def unpack_bits(packed: bytes, size: int) -> bytes:
+    """The first ``size`` bytes of PackBits data; fewer if it ends early.
+
+    A count below 128 precedes one more literal byte than it says; a count above 128
+    repeats the next byte 257 minus count times.
+    """
+    out = bytearray()
+    at = 0
+    while at < len(packed) and len(out) < size:
+        count = packed[at]
+        if count < 128:
+            out += packed[at + 1:at + count + 2]
+            at += count + 2
+        else:
+            out += packed[at + 1:at + 2] * (257 - count if count > 128 else 0)
+            at += 2 if count > 128 else 1
+    return bytes(out[:size])
+
+
+def _layout(data: bytes) -> tuple[int, int, int, list[tuple[int, int]], int | None] | None:
+    """``(width, height, channels, strips, rows)`` of a baseline 8-bit TIFF whose strips lie in the file.
+
+    ``rows`` is the number of pixel rows in each packed strip, None for an uncompressed file.
+    """
     if not is_tiff_signature(data):
         return None
     try:
@@ -56,7 +81,8 @@ def _layout(data: bytes) -> tuple[int, int, int, list[tuple[int, int]]] | None:
         bits = tags.get(BITS, (1,) * channels)
         if any(b != 8 for b in bits):
             return None
-        if tags.get(COMPRESSION, (1,))[0] != 1 or tags.get(PLANAR, (1,))[0] != 1:
+        compression = tags.get(COMPRESSION, (UNCOMPRESSED,))[0]
+        if compression not in (UNCOMPRESSED, PACK_BITS) or tags.get(PLANAR, (1,))[0] != 1:
             return None
         if PHOTOMETRIC not in tags:
             return None
@@ -67,16 +93,19 @@ def _layout(data: bytes) -> tuple[int, int, int, list[tuple[int, int]]] | None:
         strips = list(zip(offsets, counts))
         if any(off + cnt > len(data) for off, cnt in strips):
             return None
+        if compression == PACK_BITS:
+            return width, height, channels, strips, min(height, tags.get(ROWS_PER_STRIP, (height,))[0])
         if sum(cnt for _, cnt in strips) < width * height * channels:
             return None
-        return width, height, channels, strips
+        return width, height, channels, strips, None
     except (KeyError, IndexError, ValueError, struct.error):
         return None
 
 
 def is_complete_tiff(data: bytes | None) -> bool:
-    """True when ``read_tiff`` would decode the file; checks the header and strip bounds only."""
-    return data is not None and _layout(bytes(data)) is not None
+    """True when ``read_tiff`` would decode the file; of an uncompressed one, only the header and strip bounds are read."""
+    layout = None if data is None else _layout(bytes(data))
+    return layout is not None and (layout[-1] is None or read_tiff(data) is not None)
 
 
 def read_tiff(data: bytes | None) -> tuple[int, int, int, bytes] | None:
@@ -90,9 +119,13 @@ def read_tiff(data: bytes | None) -> tuple[int, int, int, bytes] | None:
     layout = _layout(data)
     if layout is None:
         return None
-    width, height, channels, strips = layout
-    samples = b"".join(data[off:off + cnt] for off, cnt in strips)
-    return width, height, channels, samples[:width * height * channels]
+    width, height, channels, strips, rows = layout
+    size = width * height * channels
+    parts = [data[off:off + cnt] for off, cnt in strips]
+    if rows is not None:
+        parts = [unpack_bits(part, rows * width * channels) for part in parts]
+    samples = b"".join(parts)[:size]
+    return (width, height, channels, samples) if len(samples) == size else None
 
 
 def write_tiff(pixels: np.ndarray) -> bytes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import struct
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from perispark.functions import codes
 from perispark.functions.gif import encode_gif, fit_size
 from perispark.functions.text import encode_base64, pad_patient_id, patient_placeholder, strip_fhir_prefix
-from perispark.functions.tiff import read_tiff, write_tiff
+from perispark.functions.tiff import is_complete_tiff, read_tiff, write_tiff
 from perispark.operators.render import add_fhir_prefix, render_one
 from tests.gif_reader import decode_gif
 
@@ -45,6 +46,25 @@ def test_base64_round_trip(spark):
     assert all("\n" not in g and "\r" not in g and base64.b64decode(g) == b for g, b in zip(got, blobs))
 
 
+def test_packed_tiff_strips():
+    """Each strip is packed on its own; one that ends early leaves no whole scan."""
+    pixels = np.array([[7] * 130, list(range(130)), [0] * 65 + [255] * 65], dtype=np.uint8)
+    first = bytes([129, 7, 128, 255, 7]) + bytes([127, *range(128), 1, 128, 129])
+    second = bytes([192, 0, 192, 255])
+
+    def packed(last: bytes) -> bytes:
+        entries = [(256, 130), (257, 3), (258, 8), (259, 32773), (262, 1), (273, 8), (278, 2), (279, 16)]
+        ifd = struct.pack("<H", 8) + b"".join(
+            struct.pack("<HHII", tag, 4, 2 if tag in (273, 279) else 1, value) for tag, value in entries) + bytes(4)
+        start = 24 + len(ifd)
+        places = struct.pack("<IIII", start, start + len(first), len(first), len(last))
+        return b"II*\0" + struct.pack("<I", 24) + places + ifd + first + last
+
+    assert read_tiff(packed(second)) == (130, 3, 1, pixels.tobytes()) and is_complete_tiff(packed(second))
+    for short in (second[:2], second[:3], b""):
+        assert read_tiff(packed(short)) is None and not is_complete_tiff(packed(short))
+
+
 def test_gif_is_lossless_and_tiff_round_trips():
     pixels = np.random.default_rng(7).integers(0, 256, size=(37, 53), dtype=np.uint8)
     assert np.array_equal(decode_gif(encode_gif(pixels)), pixels)
@@ -102,7 +122,6 @@ def test_as_of_is_utc_whatever_the_session_time_zone(spark, medium):
 def test_scan_check_agrees_with_decoding(data_root):
     import pyarrow.parquet as pq
 
-    from perispark.functions.tiff import is_complete_tiff
 
     for scale in ("sf0.01", "odd"):
         contents = pq.read_table(f"{data_root}/{scale}/images.parquet", columns=["content"]).column(0).to_pylist()
