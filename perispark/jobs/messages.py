@@ -155,16 +155,17 @@ def write_comms_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, trans
     return delivery.comms_log_rows(sent.select(F.col("report_id").alias("key"), "status", "body", "sent_at"))
 
 
-def fetch_registry_responses(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, transport=None) -> DataFrame:
+def fetch_registry_responses(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, transport=None,
+                             per_second: float | None = None) -> DataFrame:
     """Registry search responses, once per distinct patient id of exams that reach the lookup.
 
-    With a transport the registry is searched live.  Without one, the stored
+    With a transport the registry is searched live, at most ``per_second`` times a second.  Without one, the stored
     response table answers: each identifier gets its latest stored response
     at ``as_of``, and an identifier never searched gets status -1.
     """
     ids = new_patient_ids(spark, folder)
     if transport is not None:
-        return delivery.fetch_patients(ids, transport)
+        return delivery.fetch_patients(ids, transport, per_second=per_second)
     stored = latest_responses(Tables(spark, folder).patient_feeds, as_of)
     return (ids.join(stored, "identifier", "left")
             .select("identifier", "fetched_at", F.coalesce("status", F.lit(-1)).alias("status"), "body"))
