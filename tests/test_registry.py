@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from perispark.operators.extract import extract_exams, probe_exports
+from perispark.operators.joins import salted_lookup
 from perispark.operators.pair import latest_images, pair_images
 from perispark.operators.registry import (answer_at, answer_intervals, match_patients, patient_demographics,
                                           patient_registry)
@@ -110,3 +110,18 @@ def test_check_demographics_on_made_up_tables(spark, scratch):
                      ("4", T0, 200, bare)]).write.parquet(f"{folder}/patient_feeds.parquet")
     got = {r["path"].rsplit("/", 1)[1]: r["code"] for r in registry.check_demographics(spark, folder).collect()}
     assert got == {"same.xml": None, "dob.xml": 16, "name.xml": 15, "bare.xml": None}
+
+
+def test_copies_for_salted_joins_are_never_broadcast(spark, scratch, capsys):
+    exams = spark.createDataFrame([("/in/a.xml", T0, "1")], "path string, mtime timestamp, patient_id string")
+    feeds_df(spark, [("1", T0 - dt.timedelta(days=1), 200, feed("100001"))]).write.parquet(f"{scratch}/feeds")
+    feeds = spark.read.parquet(f"{scratch}/feeds")
+    found = {
+        "at a time": answer_at(exams, answer_intervals(feeds), "patient_id", "mtime", ["path"]),
+        "latest": salted_lookup(exams, patient_registry(feeds), ["patient_id"], ["identifier"], ["path"]),
+    }
+    for name, joined in found.items():
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan, name
+        assert joined.count() == 1, name
